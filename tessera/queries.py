@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import gold, silver
+from .plans import gold, quality, silver
 from .settings import DEFAULT_AS_OF
 from .sources.raw import RawTables
 
@@ -79,3 +79,231 @@ def dim_products(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_O
 def fact_sales(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Sales fact at order-line grain keyed by the dimensions' surrogate keys."""
     return star_schema(spark, source_dir, as_of).fact_sales
+
+
+# Raw-layer checks ---------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return raw_tables(spark, source_dir)[table]
+
+
+def _raw_rule(spark: SparkSession, source_dir: str, table: str, rules, name: str) -> DataFrame:
+    from .operators.checks import offending_rows
+
+    rule = next(r for r in rules if r.name == name)
+    return offending_rows(_raw(spark, source_dir, table), rule)
+
+
+def customer_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CRM customer ids that repeat or are NULL, with row counts."""
+    return quality.customer_id_duplicates(_raw(spark, source_dir, "crm_cust_info"))
+
+
+def customer_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CRM customer rows whose first or last name has outer spaces."""
+    return _raw_rule(spark, source_dir, "crm_cust_info", quality.customer_row_rules(), "customer_name_whitespace")
+
+
+def coded_value_domains_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values, with counts, of every coded column."""
+    return quality.coded_domains(raw_tables(spark, source_dir))
+
+
+def product_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version ids that repeat or are NULL, with row counts."""
+    return quality.product_id_duplicates(_raw(spark, source_dir, "crm_prd_info"))
+
+
+def product_category_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product row count per derived category id missing from the category lookup."""
+    raw = raw_tables(spark, source_dir)
+    return quality.product_category_orphans(raw["crm_prd_info"], raw["erp_px_cat_g1v2"])
+
+
+def product_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose name has outer spaces."""
+    return _raw_rule(spark, source_dir, "crm_prd_info", quality.raw_product_row_rules(), "product_name_whitespace")
+
+
+def product_cost_violations_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions with a missing or negative cost."""
+    return _raw_rule(spark, source_dir, "crm_prd_info", quality.raw_product_row_rules(), "product_cost_violations_bronze")
+
+
+def product_interval_violations_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions whose recorded end precedes their start."""
+    return _raw_rule(
+        spark, source_dir, "crm_prd_info", quality.raw_product_row_rules(), "product_interval_violations_bronze"
+    )
+
+
+def category_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category lookup rows whose group, subcategory or flag has outer spaces."""
+    return _raw_rule(spark, source_dir, "erp_px_cat_g1v2", quality.category_row_rules("bronze"), "category_whitespace")
+
+
+def demographics_key_pattern_bronze(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Raw ERP demographic rows whose customer number carries the NAS prefix."""
+    return _raw_rule(
+        spark, source_dir, "erp_cust_az12", quality.demographics_row_rules("bronze", as_of), "demographics_key_pattern_bronze"
+    )
+
+
+def demographics_future_birthdates(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Raw ERP demographic rows whose birthdate lies after the run time."""
+    return _raw_rule(
+        spark, source_dir, "erp_cust_az12", quality.demographics_row_rules("bronze", as_of), "demographics_future_birthdates"
+    )
+
+
+def locations_key_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ERP location rows whose customer number contains a dash."""
+    return _raw_rule(spark, source_dir, "erp_loc_a101", quality.location_row_rules("bronze"), "locations_key_pattern")
+
+
+def sales_order_number_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose order number has outer spaces."""
+    return _raw_rule(spark, source_dir, "crm_sales_details", quality.raw_sales_row_rules(), "sales_order_number_whitespace")
+
+
+def sales_orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose product number matches no product of the master."""
+    raw = raw_tables(spark, source_dir)
+    return quality.sales_orphan_products(raw["crm_sales_details"], raw["crm_prd_info"])
+
+
+def sales_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose customer id matches no CRM customer."""
+    raw = raw_tables(spark, source_dir)
+    return quality.sales_orphan_customers(raw["crm_sales_details"], raw["crm_cust_info"])
+
+
+def sales_date_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line count per zero or negative order-date placeholder."""
+    return quality.sales_date_sentinels(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def sales_date_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose integer order date cannot be yyyyMMdd."""
+    return _raw_rule(spark, source_dir, "crm_sales_details", quality.raw_sales_row_rules(), "sales_date_format_violations")
+
+
+def sales_date_bounds_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose integer order date lies outside 1990-01-01..2050-01-01."""
+    return _raw_rule(spark, source_dir, "crm_sales_details", quality.raw_sales_row_rules(), "sales_date_bounds_bronze")
+
+
+def sales_event_order_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines ordered after their ship or due date."""
+    return _raw_rule(spark, source_dir, "crm_sales_details", quality.raw_sales_row_rules(), "sales_event_order_bronze")
+
+
+def sales_measure_violations_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines breaking amount = quantity x price or with a bad measure."""
+    return _raw_rule(spark, source_dir, "crm_sales_details", quality.raw_sales_row_rules(), "sales_measure_violations_bronze")
+
+
+# Cleaned-layer checks -------------------------------------------------------------
+
+
+def _silver_rule(df: DataFrame, rules, name: str) -> DataFrame:
+    from .operators.checks import offending_rows
+
+    return offending_rows(df, next(r for r in rules if r.name == name))
+
+
+def coded_value_domains_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned values, with counts, of every coded column."""
+    return quality.coded_domains(silver_tables(spark, source_dir, as_of))
+
+
+def product_cost_violations_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned product versions whose cost is still negative."""
+    return _silver_rule(silver_products(spark, source_dir, as_of), quality.clean_product_row_rules(), "product_cost_violations_silver")
+
+
+def product_interval_violations_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned product versions whose rebuilt end precedes their start."""
+    return _silver_rule(
+        silver_products(spark, source_dir, as_of), quality.clean_product_row_rules(), "product_interval_violations_silver"
+    )
+
+
+def demographics_key_pattern_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned demographic rows whose customer number still starts with NAS."""
+    return _silver_rule(
+        silver_demographics(spark, source_dir, as_of),
+        quality.demographics_row_rules("silver", as_of),
+        "demographics_key_pattern_silver",
+    )
+
+
+def sales_date_bounds_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned sales lines whose order date lies outside 1990-01-01..2050-01-01."""
+    return _silver_rule(silver_sales(spark, source_dir, as_of), quality.clean_sales_row_rules(), "sales_date_bounds_silver")
+
+
+def sales_event_order_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned sales lines ordered after their ship or due date."""
+    return _silver_rule(silver_sales(spark, source_dir, as_of), quality.clean_sales_row_rules(), "sales_event_order_silver")
+
+
+def sales_measure_violations_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned sales lines still breaking the measure rules after repair."""
+    return _silver_rule(
+        silver_sales(spark, source_dir, as_of), quality.clean_sales_row_rules(), "sales_measure_violations_silver"
+    )
+
+
+def erp_orphan_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned ERP rows whose customer number matches no CRM customer."""
+    s = silver_tables(spark, source_dir, as_of)
+    return quality.erp_orphan_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def gender_source_conflicts(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct disagreeing (CRM, ERP) gender pairs of matched customers."""
+    s = silver_tables(spark, source_dir, as_of)
+    return quality.gender_source_conflicts(s["crm_cust_info"], s["erp_cust_az12"])
+
+
+# Published-layer checks -----------------------------------------------------------
+
+
+def dim_customer_gender_domain(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Gender values of the customer dimension with counts."""
+    return quality.dim_customer_gender_domain(dim_customer(spark, source_dir, as_of))
+
+
+def star_integrity_orphans(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Fact lines referencing no product or no customer."""
+    return quality.star_integrity_orphans(fact_sales(spark, source_dir, as_of))
+
+
+def product_join_fanout(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Product numbers held by several product dimension rows."""
+    return quality.product_join_fanout(dim_products(spark, source_dir, as_of))
+
+
+def customer_join_fanout(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customer ids held by several customer dimension rows."""
+    return quality.customer_join_fanout(dim_customer(spark, source_dir, as_of))
+
+
+# Suites ---------------------------------------------------------------------------
+
+
+def profile_bronze(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Violation count of every raw-layer rule."""
+    return quality.profile_bronze(raw_tables(spark, source_dir), as_of).summary
+
+
+def validate_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Violation count of every cleaned-layer rule."""
+    return quality.validate_silver(silver_tables(spark, source_dir, as_of), as_of).summary
+
+
+def validate_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Violation count of every published-layer rule."""
+    return quality.validate_gold(star_schema(spark, source_dir, as_of)).summary
