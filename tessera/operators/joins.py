@@ -6,23 +6,25 @@ key is hot are spread over ``buckets`` random buckets and the matching rows of
 the other side are copied into every bucket. Other keys join as usual, so
 the plan is one shuffle join plus two bounded heavy-hitter passes.
 
-Hot keys are found with ``DataFrame.stat.freqItems``, a one-pass frequent
-items sketch whose result holds at most ``1 / support`` values, so the list
-sent to the tasks has a proven bound.
+Hot keys are found with ``approx_top_k``, a frequent-items sketch whose
+result holds at most ``1 / support`` values per input, so the list sent to
+the tasks has a proven bound.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ..settings import shuffle_partitions
 
 # Largest lookup, in rows, that is broadcast instead of shuffled.
 BROADCAST_ROW_LIMIT = 100_000
-# freqItems refuses supports below this value.
+# Smallest share of rows treated as a possible hot key.
 _MIN_SUPPORT = 1e-4
 
 
@@ -32,15 +34,46 @@ def hot_key_support(spark, num_partitions: int | None = None) -> float:
     return max(_MIN_SUPPORT, min(0.5, 1.0 / (2 * n)))
 
 
-def hot_keys(df: DataFrame, col: str, support: float) -> list:
-    """Values of ``col`` that may hold at least ``support`` of the rows.
+def _python_value(value: str, dtype) -> object:
+    return int(value) if isinstance(dtype, IntegralType) else value
+
+
+def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> dict[str, tuple]:
+    """Hot key values of several join inputs, found in one aggregation.
 
-    A superset of the true heavy hitters (false positives are harmless: they
-    are only salted); NULL is never reported. At most ``1 / support`` values.
+    Each input contributes its non-NULL key column, tagged with its name; a
+    bounded frequent-items sketch (``approx_top_k``) per input keeps at most
+    ``ceil(1 / support)`` candidates with estimated counts, and a candidate is
+    hot when its count reaches ``support`` of that input's rows. Only the
+    small sketches cross the shuffle, and the result is bounded by
+    construction.
     """
-    row = df.select(col).where(F.col(col).isNotNull()).stat.freqItems([col], support).first()
-    values = row[0] if row is not None else []
-    return [v for v in values if v is not None]
+    top = int(math.ceil(1.0 / support))
+    tracked = min(1_000_000, max(10_000, 8 * top))
+    parts = [
+        df.select(F.lit(name).alias("__side"), F.col(col).cast("string").alias("__key")).where(F.col("__key").isNotNull())
+        for name, (df, col) in sides.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    summary = union.groupBy("__side").agg(
+        F.count(F.lit(1)).alias("__n"), F.expr(f"approx_top_k(__key, {top}, {tracked})").alias("__top")
+    )
+    found = {name: () for name in sides}
+    for row in summary.collect():
+        df, col = sides[row["__side"]]
+        dtype = df.schema[col].dataType
+        threshold = support * row["__n"]
+        found[row["__side"]] = tuple(
+            _python_value(item["item"], dtype) for item in (row["__top"] or []) if item["count"] >= threshold
+        )
+    return found
+
+
+def hot_keys(df: DataFrame, col: str, support: float) -> list:
+    """Values of ``col`` holding at least about ``support`` of the non-NULL rows."""
+    return list(find_hot_keys({"only": (df, col)}, support)["only"])
 
 
 @dataclass(frozen=True)
@@ -51,10 +84,6 @@ class HotKeys:
     right: tuple
 
 
-def find_hot_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, support: float) -> HotKeys:
-    return HotKeys(tuple(hot_keys(left, left_key, support)), tuple(hot_keys(right, right_key, support)))
-
-
 def _bucket_count(key: Column, hot: tuple, buckets: int) -> Column:
     if not hot:
         return F.lit(1)
@@ -87,8 +116,11 @@ def skew_safe_join(
         right = right.select(right_key).where(F.col(right_key).isNotNull()).distinct()
     support = hot_key_support(spark, n)
     if hot is None:
-        hot_right = () if how in ("left_anti", "left_semi") else tuple(hot_keys(right, right_key, support))
-        hot = HotKeys(tuple(hot_keys(left, left_key, support)), hot_right)
+        sides = {"left": (left, left_key)}
+        if how not in ("left_anti", "left_semi"):
+            sides["right"] = (right, right_key)
+        found = find_hot_keys(sides, support)
+        hot = HotKeys(found["left"], found.get("right", ()))
     if n <= 1 or (not hot.left and not hot.right):
         return left.join(right, F.col(left_key) == F.col(right_key), how)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import resolve_by_precedence
 from ..operators.dedup import current_rows
-from ..operators.joins import HotKeys, bounded_broadcast_join, hot_key_support, hot_keys, skew_safe_join
+from ..operators.joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, skew_safe_join
 from ..operators.ordering import number_rows, sort_spec
 
 DIM_CUSTOMER_ORDER = [
@@ -52,9 +52,8 @@ def integrate_customers(customers: DataFrame, demographics: DataFrame, locations
     demo = demographics.select(F.col("cid").alias("__d_cid"), F.col("bdate").alias("__bdate"), F.col("gen").alias("__gen"))
     loc = locations.select(F.col("cid").alias("__l_cid"), F.col("cntry").alias("__cntry"))
     support = hot_key_support(customers.sparkSession)
-    hot_customers = tuple(hot_keys(customers, "cst_key", support))
-    hot_demo = tuple(hot_keys(demo, "__d_cid", support))
-    hot_loc = tuple(hot_keys(loc, "__l_cid", support))
+    hot = find_hot_keys({"c": (customers, "cst_key"), "d": (demo, "__d_cid"), "l": (loc, "__l_cid")}, support)
+    hot_customers, hot_demo, hot_loc = hot["c"], hot["d"], hot["l"]
     joined = skew_safe_join(customers, demo, "cst_key", "__d_cid", "left", hot=HotKeys(hot_customers, hot_demo))
     # After the first join a customer number is hot if it was hot on either side.
     hot_joined = tuple(dict.fromkeys(hot_customers + hot_demo))
@@ -127,32 +126,20 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     """
     spark = sales.sparkSession
     support = hot_key_support(spark)
-    # One pass over the sales lines finds hot values of both join keys.
-    freq = (
-        sales.select("sls_prd_key", "sls_cust_id")
-        .stat.freqItems(["sls_prd_key", "sls_cust_id"], support)
-        .first()
-    )
-    hot_products = tuple(v for v in (freq[0] or []) if v is not None)
-    hot_customers = tuple(v for v in (freq[1] or []) if v is not None)
     product_map = products_dim.select(F.col("product_number").alias("__product_number"), "product_key")
     customer_map = customers_dim.select(F.col("customer_id").alias("__customer_id"), "customer_key")
-    joined = skew_safe_join(
-        sales,
-        product_map,
-        "sls_prd_key",
-        "__product_number",
-        "left",
-        hot=HotKeys(hot_products, tuple(hot_keys(product_map, "__product_number", support))),
-    )
-    joined = skew_safe_join(
-        joined,
-        customer_map,
-        "sls_cust_id",
-        "__customer_id",
-        "left",
-        hot=HotKeys(hot_customers, tuple(hot_keys(customer_map, "__customer_id", support))),
+    # One aggregation finds hot values of both join keys on both sides.
+    hot = find_hot_keys(
+        {
+            "sp": (sales, "sls_prd_key"),
+            "sc": (sales, "sls_cust_id"),
+            "p": (product_map, "__product_number"),
+            "c": (customer_map, "__customer_id"),
+        },
+        support,
     )
+    joined = skew_safe_join(sales, product_map, "sls_prd_key", "__product_number", "left", hot=HotKeys(hot["sp"], hot["p"]))
+    joined = skew_safe_join(joined, customer_map, "sls_cust_id", "__customer_id", "left", hot=HotKeys(hot["sc"], hot["c"]))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -365,7 +365,7 @@ def validate_silver(silver: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) ->
     return QualityReport(with_passed(_union(parts)), coded_domains(silver), rows)
 
 
-def validate_gold(star) -> QualityReport:
+def validate_gold(star, catalog_source=None) -> QualityReport:
     """Gender labels, star integrity, dimension fan-out and surrogate-key density."""
     dim_c, dim_p, fact = star.dim_customer, star.dim_products, star.fact_sales
     rows: dict = {}
@@ -378,4 +378,9 @@ def validate_gold(star) -> QualityReport:
         key_density(dim_p, "product_key", "product_key_density"),
         key_density(dim_c, "customer_key", "customer_key_density"),
     ]
-    return QualityReport(with_passed(_union(parts)), None, rows)
+    listing = None
+    if catalog_source is not None:
+        from .catalog import column_catalog
+
+        listing = column_catalog(dim_c.sparkSession, catalog_source, layers=("gold",))
+    return QualityReport(with_passed(_union(parts)), listing, rows)

@@ -9,10 +9,15 @@ call (``as_of``) so that results are reproducible.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import gold, quality, silver
-from .settings import DEFAULT_AS_OF
+from .operators import profile
+from .plans import catalog, gold, loads, quality, reports, silver
+from .schemas import RAW_TABLES, SILVER_DDL, column_names
+from .settings import DEFAULT_AS_OF, MAX_TEXT_LENGTH, warehouse_root
+from .sources.warehouse import new_run_id
 from .sources.raw import RawTables
 
 
@@ -20,8 +25,35 @@ def raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
 
-def silver_tables(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    return silver.build_silver(raw_tables(spark, source_dir), as_of)
+class LazyTables(Mapping):
+    """Tables built on first access, so a query pays only for the tables it uses.
+
+    Some plans (validity intervals, surrogate keys) checkpoint while they are
+    built; building them lazily keeps that work out of unrelated queries.
+    """
+
+    def __init__(self, builders: dict):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def silver_tables(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> LazyTables:
+    """The six cleaned tables keyed by the raw table they clean, built on access."""
+    raw = raw_tables(spark, source_dir)
+    return LazyTables(
+        {name: (lambda n=name, plan=plan: plan(raw[n], as_of)) for name, plan in silver.SILVER_PLANS.items()}
+    )
 
 
 def star_schema(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> gold.StarSchema:
@@ -307,3 +339,114 @@ def validate_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 def validate_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Violation count of every published-layer rule."""
     return quality.validate_gold(star_schema(spark, source_dir, as_of)).summary
+
+
+# Reports ------------------------------------------------------------------------
+
+
+def report_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: orders, total sales and quantity, first and last order date."""
+    star = star_schema(spark, source_dir, as_of)
+    return reports.report_customers(star.fact_sales, star.dim_customer)
+
+
+def report_products(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per product: orders, distinct customers, total sales and quantity."""
+    star = star_schema(spark, source_dir, as_of)
+    return reports.report_products(star.fact_sales, star.dim_products)
+
+
+def report_sales_monthly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per order month: orders, distinct customers, total sales and quantity."""
+    return reports.report_sales_monthly(fact_sales(spark, source_dir, as_of))
+
+
+def sales_by_category_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per category group and order year: orders, total sales and quantity."""
+    star = star_schema(spark, source_dir, as_of)
+    return reports.sales_by_category_year(star.fact_sales, star.dim_products)
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per country and order year: orders, distinct customers, total sales and quantity."""
+    star = star_schema(spark, source_dir, as_of)
+    return reports.sales_by_country_year(star.fact_sales, star.dim_customer)
+
+
+def approx_customers_per_product(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct customers per product over the whole fact."""
+    return reports.approx_customers_per_product(fact_sales(spark, source_dir, as_of))
+
+
+# Profiles and catalog ---------------------------------------------------------------
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, NULL count and estimated distinct count of every raw column."""
+    raw = raw_tables(spark, source_dir)
+    parts = [profile.column_profile(raw[t], t) for t in RAW_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw string values longer than the warehouse's 50-character text limit."""
+    raw = raw_tables(spark, source_dir)
+    parts = [profile.overlong_values(raw[t], t, MAX_TEXT_LENGTH) for t in RAW_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns and types of every raw, cleaned and published table."""
+    return catalog.column_catalog(spark, raw_tables(spark, source_dir))
+
+
+# Loads --------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, root: str | None = None):
+    from .sources.warehouse import Warehouse
+
+    return Warehouse(spark, root or warehouse_root(spark))
+
+
+def load_silver(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Rebuild the six cleaned tables from the raw tables of ``source_dir``: (table_name, rows)."""
+    written = loads.load_silver(spark, _warehouse(spark, root), as_of, raw=raw_tables(spark, source_dir))
+    return loads.layer_counts(spark, written)
+
+
+def load_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Clean the raw tables, then publish dimensions and fact of one run: (table_name, rows)."""
+    wh = _warehouse(spark, root)
+    run = new_run_id()
+    loads.load_silver(spark, wh, as_of, raw=raw_tables(spark, source_dir), run_id=run)
+    return loads.layer_counts(spark, loads.load_gold(spark, wh, run_id=run))
+
+
+def load_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Refresh the cleaned and published layers from ``source_dir`` and return the warehouse's run log."""
+    wh = _warehouse(spark, root)
+    run = new_run_id()
+    loads.load_silver(spark, wh, as_of, raw=raw_tables(spark, source_dir), run_id=run)
+    loads.load_gold(spark, wh, run_id=run)
+    return loads.run_log_of(wh)
+
+
+def append_load_sales(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """The appending loader run twice into a new, empty target: every cleaned line appears twice.
+
+    Shows why the full-refresh loaders exist: inserting without truncating
+    adds another copy of the data on every run.
+    """
+    target = f"{(root or warehouse_root(spark)).rstrip('/')}/append_target/run={new_run_id()}"
+    columns = column_names(SILVER_DDL["crm_sales_details"])
+    cleaned = silver_sales(spark, source_dir, as_of)
+    for _ in range(2):
+        loads.append_load(cleaned, target, columns)
+    return spark.read.parquet(target).select(*columns)

@@ -56,28 +56,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder of the session.
+    """Return the reliable checkpoint folder of the session, setting it if needed.
 
     Jobs that must not recompute a nondeterministic step (sampled range
     bounds, row positions) cut lineage with ``DataFrame.checkpoint``. The
-    folder comes from ``spark.checkpoint.dir``, which on a cluster names
-    shared storage; it is never invented here.
+    folder is ``spark.checkpoint.dir`` when the session names one (on a
+    cluster, shared storage); otherwise a ``_checkpoints`` folder inside the
+    warehouse root, which lives in Spark's warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running "
-            "jobs that assign surrogate keys or rebuild validity intervals"
-        )
-    sc.setCheckpointDir(configured)
-    return configured
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or warehouse_root(spark) + "/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
