@@ -121,6 +121,9 @@ def skew_safe_join(
             sides["right"] = (right, right_key)
         found = find_hot_keys(sides, support)
         hot = HotKeys(found["left"], found.get("right", ()))
+    if how in ("left_anti", "left_semi"):
+        # The right side now holds each key once, so it cannot be hot.
+        hot = HotKeys(hot.left, ())
     if n <= 1 or (not hot.left and not hot.right):
         return left.join(right, F.col(left_key) == F.col(right_key), how)
 

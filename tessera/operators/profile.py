@@ -16,11 +16,14 @@ PROFILE_LG_CONFIG_K = 14
 def _sketchable(df: DataFrame, name: str):
     """The column in a type the HLL sketch accepts, one-to-one with its values."""
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (IntegerType, LongType, StringType)):
+    if isinstance(dtype, (IntegerType, LongType)):
         return F.col(name)
     if isinstance(dtype, DateType):
         return F.unix_date(F.col(name))
-    return F.col(name).cast("string")
+    # The sketch skips empty strings; a fixed leading marker keeps '' countable
+    # and leaves distinct values distinct.
+    text = F.col(name) if isinstance(dtype, StringType) else F.col(name).cast("string")
+    return F.concat(F.lit("#"), text)
 
 
 def column_profile(df: DataFrame, table: str, lg_config_k: int = PROFILE_LG_CONFIG_K) -> DataFrame:
