@@ -98,16 +98,36 @@ def timestamp_to_date(c: ColumnOrName) -> Column:
     return _col(c).cast("date")
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def int_to_date(c: ColumnOrName, strict: bool = False) -> Column:
     """Parse a yyyyMMdd integer.
 
     NULL when the value is NULL, 0, not eight characters as decimal text, or
     not a real calendar date. With ``strict`` an impossible eight-digit value
-    raises instead (ANSI parsing).
+    raises instead.
+
+    The value is split arithmetically and checked against the calendar, so no
+    text is formatted or parsed per row.
     """
-    text = _col(c).cast("string")
-    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((_col(c) != 0) & (F.length(text) == 8), parse)
+    value = _col(c)
+    year = (value / 10000).cast("int")
+    month = ((value / 100).cast("int")) % 100
+    day = value % 100
+    eight_digits = (value >= 10000000) & (value <= 99999999)
+    real_date = (month >= 1) & (month <= 12) & (day >= 1) & (day <= _days_in_month(year, month))
+    parsed = F.make_date(year, month, day)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("not a calendar date: "), value.cast("string")))
+        return F.when(eight_digits, F.when(real_date, parsed).otherwise(failure.cast("date")))
+    return F.when(eight_digits & real_date, parsed)
 
 
 def null_future_dates(c: ColumnOrName, as_of: str) -> Column:

@@ -1,6 +1,6 @@
 """Published (gold) star schema: two dimensions and the sales fact.
 
-Dimensions are numbered with dense surrogate keys (``number_rows``), which
+Dimensions are numbered with dense surrogate keys (``surrogate_key``), which
 checkpoints the numbered rows; the fact is built from those same
 DataFrames, so its keys always match the dimensions of the same run.
 """
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import resolve_by_precedence
 from ..operators.dedup import current_rows
-from ..operators.joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, skew_safe_join
-from ..operators.ordering import number_rows, sort_spec
+from ..operators.modeling import integrate_sources, lookup_attributes, lookup_surrogate_keys
+from ..operators.modeling import surrogate_key
+from ..operators.ordering import sort_spec
 
 DIM_CUSTOMER_ORDER = [
     "customer_id",
@@ -51,13 +52,7 @@ def integrate_customers(customers: DataFrame, demographics: DataFrame, locations
     """
     demo = demographics.select(F.col("cid").alias("__d_cid"), F.col("bdate").alias("__bdate"), F.col("gen").alias("__gen"))
     loc = locations.select(F.col("cid").alias("__l_cid"), F.col("cntry").alias("__cntry"))
-    support = hot_key_support(customers.sparkSession)
-    hot = find_hot_keys({"c": (customers, "cst_key"), "d": (demo, "__d_cid"), "l": (loc, "__l_cid")}, support)
-    hot_customers, hot_demo, hot_loc = hot["c"], hot["d"], hot["l"]
-    joined = skew_safe_join(customers, demo, "cst_key", "__d_cid", "left", hot=HotKeys(hot_customers, hot_demo))
-    # After the first join a customer number is hot if it was hot on either side.
-    hot_joined = tuple(dict.fromkeys(hot_customers + hot_demo))
-    joined = skew_safe_join(joined, loc, "cst_key", "__l_cid", "left", hot=HotKeys(hot_joined, hot_loc))
+    joined = integrate_sources(customers, [(demo, "cst_key", "__d_cid"), (loc, "cst_key", "__l_cid")])
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -74,7 +69,7 @@ def integrate_customers(customers: DataFrame, demographics: DataFrame, locations
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Ten-column customer dimension with ``customer_key`` = 1..N."""
     rows = integrate_customers(customers, demographics, locations)
-    numbered = number_rows(rows, sort_spec(DIM_CUSTOMER_ORDER), "customer_key")
+    numbered = surrogate_key(rows, sort_spec(DIM_CUSTOMER_ORDER), "customer_key")
     return numbered.select("customer_key", *DIM_CUSTOMER_ORDER)
 
 
@@ -83,7 +78,7 @@ def current_products_with_category(products: DataFrame, categories: DataFrame) -
     lookup = categories.select(
         F.col("id").alias("__cat_key"), F.col("cat").alias("__cat"), "subcat", "maintenance"
     )
-    joined = bounded_broadcast_join(current_rows(products, "prd_end_dt"), lookup, "cat_id", "__cat_key", "left")
+    joined = lookup_attributes(current_rows(products, "prd_end_dt"), lookup, "cat_id", "__cat_key")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -101,7 +96,7 @@ def current_products_with_category(products: DataFrame, categories: DataFrame) -
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Eleven-column dimension of current products with ``product_key`` = 1..N."""
     rows = current_products_with_category(products, categories)
-    numbered = number_rows(rows, sort_spec(DIM_PRODUCTS_ORDER), "product_key")
+    numbered = surrogate_key(rows, sort_spec(DIM_PRODUCTS_ORDER), "product_key")
     return numbered.select(
         "product_key",
         "product_id",
@@ -124,22 +119,11 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     the line. Hot product numbers or customer ids (one wholesale account can
     hold a large share of all lines) are salted rather than sent to one task.
     """
-    spark = sales.sparkSession
-    support = hot_key_support(spark)
     product_map = products_dim.select(F.col("product_number").alias("__product_number"), "product_key")
     customer_map = customers_dim.select(F.col("customer_id").alias("__customer_id"), "customer_key")
-    # One aggregation finds hot values of both join keys on both sides.
-    hot = find_hot_keys(
-        {
-            "sp": (sales, "sls_prd_key"),
-            "sc": (sales, "sls_cust_id"),
-            "p": (product_map, "__product_number"),
-            "c": (customer_map, "__customer_id"),
-        },
-        support,
+    joined = lookup_surrogate_keys(
+        sales, [(product_map, "sls_prd_key", "__product_number"), (customer_map, "sls_cust_id", "__customer_id")]
     )
-    joined = skew_safe_join(sales, product_map, "sls_prd_key", "__product_number", "left", hot=HotKeys(hot["sp"], hot["p"]))
-    joined = skew_safe_join(joined, customer_map, "sls_cust_id", "__customer_id", "left", hot=HotKeys(hot["sc"], hot["c"]))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import BRONZE_DDL, GOLD_TABLES, RAW_TABLES, SILVER_DDL, column_names
+from ..operators.modeling import conform_to_schema
+from ..schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SILVER_DDL
 from ..settings import DEFAULT_AS_OF
 from ..sources.csv import csv_ingest
 from ..sources.warehouse import TableWrite, Warehouse, new_run_id
@@ -54,7 +55,7 @@ def load_silver(
     run = run_id or new_run_id()
     source = raw if raw is not None else warehouse.layer_tables("bronze", RAW_TABLES)
     builders = {
-        t: (lambda t=t: silver.SILVER_PLANS[t](source[t], as_of).select(*column_names(SILVER_DDL[t])))
+        t: (lambda t=t: conform_to_schema(silver.SILVER_PLANS[t](source[t], as_of), SILVER_DDL[t]))
         for t in silver.SILVER_PLANS
     }
     return warehouse.write_layer("silver", builders, run)
@@ -70,14 +71,20 @@ def load_gold(spark: SparkSession, warehouse: Warehouse, run_id: str | None = No
     run = run_id or new_run_id()
     cleaned = warehouse.layer_tables("silver", RAW_TABLES)
     builders = {
-        "dim_customer": lambda: gold.dim_customer(
-            cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]
+        "dim_customer": lambda: conform_to_schema(
+            gold.dim_customer(cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]),
+            GOLD_DDL["dim_customer"],
         ),
-        "dim_products": lambda: gold.dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]),
-        "fact_sales": lambda: gold.fact_sales(
-            cleaned["crm_sales_details"],
-            warehouse.read("gold", "dim_products", run),
-            warehouse.read("gold", "dim_customer", run),
+        "dim_products": lambda: conform_to_schema(
+            gold.dim_products(cleaned["crm_prd_info"], cleaned["erp_px_cat_g1v2"]), GOLD_DDL["dim_products"]
+        ),
+        "fact_sales": lambda: conform_to_schema(
+            gold.fact_sales(
+                cleaned["crm_sales_details"],
+                warehouse.read("gold", "dim_products", run),
+                warehouse.read("gold", "dim_customer", run),
+            ),
+            GOLD_DDL["fact_sales"],
         ),
     }
     return warehouse.write_layer("gold", builders, run)
@@ -118,3 +125,7 @@ def run_log_of(warehouse: Warehouse, run_ids: list[str] | None = None) -> DataFr
     """The run log, optionally restricted to some runs."""
     log = warehouse.run_log()
     return log if run_ids is None else log.where(F.col("run_id").isin(run_ids))
+
+
+# The whole refresh under the name the pipeline runner is known by.
+run_pipeline = load_warehouse

@@ -29,7 +29,8 @@ from ..operators.checks import (
     sentinel_counts,
     with_passed,
 )
-from ..operators.joins import orphan_rows, skew_safe_join
+from ..operators.joins import orphan_rows
+from ..operators.modeling import check_star_integrity, source_conflicts
 from ..schemas import BRONZE_DDL, SILVER_DDL, column_names
 from ..settings import (
     DEFAULT_AS_OF,
@@ -224,15 +225,10 @@ def erp_orphan_customers(customers: DataFrame, demographics: DataFrame, location
 
 
 def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Distinct (CRM gender, ERP gender) pairs that disagree for the same customer.
-
-    The pairs are reduced per side before the join: each side is first cut to
-    its distinct (customer number, gender) pairs with partial aggregation.
-    """
-    crm = customers.select(F.col("cst_key").alias("__ck"), F.col("cst_gndr").alias("crm_gender")).distinct()
-    erp = demographics.select(F.col("cid").alias("__cid"), F.col("gen").alias("erp_gender")).distinct()
-    joined = skew_safe_join(crm, erp, "__ck", "__cid", "inner")
-    return joined.where(F.col("crm_gender") != F.col("erp_gender")).select("crm_gender", "erp_gender").distinct()
+    """Distinct (CRM gender, ERP gender) pairs that disagree for the same customer."""
+    crm = customers.select("cst_key", F.col("cst_gndr").alias("crm_gender"))
+    erp = demographics.select("cid", F.col("gen").alias("erp_gender"))
+    return source_conflicts(crm, erp, "cst_key", "cid", "crm_gender", "erp_gender")
 
 
 def coded_domains(tables: dict[str, DataFrame]) -> DataFrame:
@@ -247,12 +243,7 @@ def dim_customer_gender_domain(dim_customer: DataFrame) -> DataFrame:
 
 def star_integrity_orphans(fact: DataFrame) -> DataFrame:
     """Fact lines without a product key or a customer key, naming which is missing."""
-    missing = (
-        F.when(F.col("product_key").isNull() & F.col("customer_key").isNull(), F.lit("both"))
-        .when(F.col("product_key").isNull(), F.lit("product"))
-        .when(F.col("customer_key").isNull(), F.lit("customer"))
-    )
-    return fact.where(F.col("product_key").isNull() | F.col("customer_key").isNull()).select(*FACT_COLUMNS, missing.alias("missing"))
+    return check_star_integrity(fact.select(*FACT_COLUMNS), {"product_key": "product", "customer_key": "customer"})
 
 
 def product_join_fanout(dim_products: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions import cleanse as C
 from ..operators.dedup import drop_null_keys, latest_per_key
-from ..operators.ordering import lead_within_key, sort_spec
+from ..operators.modeling import close_validity_intervals
+from ..operators.ordering import sort_spec
 from ..settings import (
     COUNTRY_ALIASES,
     DEFAULT_AS_OF,
@@ -59,8 +60,8 @@ def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_last()] + sort_spec(
         ["prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
     )
-    with_next = lead_within_key(raw, ["prd_key"], order, "prd_start_dt", "__next_start")
-    return with_next.select(
+    versioned = close_validity_intervals(raw, ["prd_key"], order, "prd_start_dt", "__end")
+    return versioned.select(
         "prd_id",
         C.category_id_of_key("prd_key").alias("cat_id"),
         C.product_number_of_key("prd_key").alias("prd_key"),
@@ -68,7 +69,7 @@ def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         C.fill_default("prd_cost", 0).alias("prd_cost"),
         C.decode_values("prd_line", PRODUCT_LINE_LABELS).alias("prd_line"),
         C.timestamp_to_date("prd_start_dt").alias("prd_start_dt"),
-        F.date_sub(C.timestamp_to_date("__next_start"), 1).alias("prd_end_dt"),
+        F.col("__end").alias("prd_end_dt"),
         C.stamp_load_time(as_of).alias("dwh_create_date"),
     )
 

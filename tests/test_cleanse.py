@@ -104,3 +104,30 @@ def test_cleaning_expressions_need_no_python(spark):
     ).select(C.repair_amount("a", "q", "p"), C.derive_unit_price("a", "q", "p"), C.int_to_date("a"))
     plan = plan_text(df)
     assert "EvalPython" not in plan and "codegen id" in plan
+
+
+def test_int_to_date_equals_text_parsing(spark):
+    # Brute force: every month and day 0..99 over many years, against parsing the text.
+    text = F.col("v").cast("string")
+    reference = F.when((F.col("v") != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    n_years = len(range(1000, 10000, 97))
+    i = F.col("id")
+    values = spark.range(0, n_years * 100 * 100).select(
+        ((F.lit(1000) + F.floor(i / 10000) * 97) * 10000 + F.floor(i / 100) % 100 * 100 + i % 100).cast("int").alias("v")
+    )
+    edges = spark.createDataFrame(
+        [(v,) for v in (0, -1, 9999999, 10000000, 99999999, 100000000, -2023010, 2147483647, -2147483648, 20240229, 21000229, None)],
+        "v int",
+    )
+    values = values.unionByName(edges)
+    assert values.where(~C.int_to_date("v").eqNullSafe(reference)).count() == 0
+
+
+def test_int_to_date_strict_raises_on_impossible_dates(spark):
+    import pytest
+
+    df = spark.createDataFrame([(20230231,)], "v int")
+    with pytest.raises(Exception):
+        df.select(C.int_to_date("v", strict=True)).collect()
+    ok = spark.createDataFrame([(20230105,), (0,), (None,)], "v int").select(C.int_to_date("v", strict=True)).collect()
+    assert [r[0] for r in ok] == [dt.date(2023, 1, 5), None, None]
