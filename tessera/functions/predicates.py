@@ -1,8 +1,10 @@
 """Row-level data-quality predicates.
 
 Each function returns a boolean Column that is true for an offending row. A
-predicate that evaluates to NULL is not a violation; callers wrap it in
-``violated`` (``coalesce(p, false)``) before filtering or counting.
+predicate that evaluates to NULL is not a violation: ``where`` and
+``count_if`` already treat NULL like false, and keeping predicates bare lets
+Catalyst push simple ones into the Parquet scan. ``violated`` turns NULL into
+false where a definite boolean is needed.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def event_out_of_order(first: ColumnOrName, *later: ColumnOrName) -> Column:
     """``first`` comes after any of the later events (each compared alone)."""
     out = None
     for c in later:
-        p = violated(_col(first) > _col(c))
+        p = _col(first) > _col(c)
         out = p if out is None else out | p
     return out
 
@@ -66,7 +68,7 @@ def measure_broken(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName)
     bad_value = a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
     # Products of two 32-bit values fit in 64 bits, so this compares exactly.
     mismatch = a.cast("long") != q.cast("long") * p.cast("long")
-    return bad_value | violated(mismatch)
+    return bad_value | mismatch
 
 
 def after(c: ColumnOrName, as_of: str) -> Column:

@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.predicates import violated
-
 
 @dataclass(frozen=True)
 class RowRule:
@@ -27,14 +25,19 @@ class RowRule:
 
 
 def offending_rows(df: DataFrame, rule: RowRule) -> DataFrame:
-    """Rows for which the rule's predicate is true (NULL passes), with its output columns."""
-    out = df.where(violated(rule.predicate()))
+    """Rows for which the rule's predicate is true (NULL passes), with its output columns.
+
+    The bare predicate goes into ``where`` (which drops NULL like false), so
+    simple predicates reach the Parquet scan as pushed filters.
+    """
+    out = df.where(rule.predicate())
     return out.select(*rule.columns) if rule.columns else out
 
 
 def count_row_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """One scan and one aggregation for all rules of a table: (rule, violations)."""
-    counts = df.agg(*[F.count_if(violated(r.predicate())).alias(f"__r{i}") for i, r in enumerate(rules)])
+    # count_if counts true only, so a NULL predicate passes.
+    counts = df.agg(*[F.count_if(r.predicate()).alias(f"__r{i}") for i, r in enumerate(rules)])
     pairs = [F.struct(F.lit(r.name).alias("rule"), F.col(f"__r{i}").cast("long").alias("violations")) for i, r in enumerate(rules)]
     return counts.select(F.explode(F.array(*pairs)).alias("__c")).select("__c.rule", "__c.violations")
 

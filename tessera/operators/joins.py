@@ -38,20 +38,28 @@ def _python_value(value: str, dtype) -> object:
     return int(value) if isinstance(dtype, IntegralType) else value
 
 
+# Stands for NULL in the frequent-items sketch; a real key equal to it would
+# only make NULL keys look hot, which is harmless.
+_NULL_TOKEN = "\u0000<null>"
+
+
 def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> dict[str, tuple]:
-    """Hot key values of several join inputs, found in one aggregation.
+    """Hot key values of several inputs, found in one aggregation.
 
-    Each input contributes its non-NULL key column, tagged with its name; a
-    bounded frequent-items sketch (``approx_top_k``) per input keeps at most
+    Each input contributes its key column, tagged with its name; a bounded
+    frequent-items sketch (``approx_top_k``) per input keeps at most
     ``ceil(1 / support)`` candidates with estimated counts, and a candidate is
-    hot when its count reaches ``support`` of that input's rows. Only the
-    small sketches cross the shuffle, and the result is bounded by
+    hot when its count reaches ``support`` of that input's rows. ``None`` in
+    a result means the NULL key is hot (NULL keys hash to one task too). Only
+    the small sketches cross the shuffle, and the result is bounded by
     construction.
     """
     top = int(math.ceil(1.0 / support))
     tracked = min(1_000_000, max(10_000, 8 * top))
     parts = [
-        df.select(F.lit(name).alias("__side"), F.col(col).cast("string").alias("__key")).where(F.col("__key").isNotNull())
+        df.select(
+            F.lit(name).alias("__side"), F.coalesce(F.col(col).cast("string"), F.lit(_NULL_TOKEN)).alias("__key")
+        )
         for name, (df, col) in sides.items()
     ]
     union = parts[0]
@@ -66,13 +74,22 @@ def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> di
         dtype = df.schema[col].dataType
         threshold = support * row["__n"]
         found[row["__side"]] = tuple(
-            _python_value(item["item"], dtype) for item in (row["__top"] or []) if item["count"] >= threshold
+            None if item["item"] == _NULL_TOKEN else _python_value(item["item"], dtype)
+            for item in (row["__top"] or [])
+            if item["count"] >= threshold
         )
     return found
 
 
+def is_hot(key: Column, hot: tuple) -> Column:
+    """True for rows whose key is one of the hot values (or NULL, when NULL is hot)."""
+    values = [v for v in hot if v is not None]
+    cond = F.coalesce(key.isin(values), F.lit(False)) if values else F.lit(False)
+    return cond | key.isNull() if None in hot else cond
+
+
 def hot_keys(df: DataFrame, col: str, support: float) -> list:
-    """Values of ``col`` holding at least about ``support`` of the non-NULL rows."""
+    """Values of ``col`` holding at least about ``support`` of the rows (``None``: NULL)."""
     return list(find_hot_keys({"only": (df, col)}, support)["only"])
 
 
@@ -84,10 +101,19 @@ class HotKeys:
     right: tuple
 
 
-def _bucket_count(key: Column, hot: tuple, buckets: int) -> Column:
+def _spread(key: Column, hot: tuple, buckets: int) -> Column:
+    """Buckets a row's own side spreads its key over: all of them for hot keys."""
     if not hot:
         return F.lit(1)
-    return F.when(F.coalesce(key.isin(list(hot)), F.lit(False)), F.lit(buckets)).otherwise(F.lit(1))
+    return F.when(is_hot(key, hot), F.lit(buckets)).otherwise(F.lit(1))
+
+
+def _copies(key: Column, hot: tuple, buckets: int) -> Column:
+    """Copies a row needs for the other side's hot keys (NULL never matches, so never copied)."""
+    values = tuple(v for v in hot if v is not None)
+    if not values:
+        return F.lit(1)
+    return F.when(is_hot(key, values), F.lit(buckets)).otherwise(F.lit(1))
 
 
 def skew_safe_join(
@@ -131,12 +157,12 @@ def skew_safe_join(
     # Each left row picks one left-bucket and is copied to every right-bucket
     # of its key; right rows mirror this, so every matching pair meets once.
     salted_left = (
-        left.withColumn("__lb", F.floor(F.rand(seed) * _bucket_count(lk, hot.left, n)).cast("int"))
-        .withColumn("__rb", F.explode(F.sequence(F.lit(0), _bucket_count(lk, hot.right, n) - 1)))
+        left.withColumn("__lb", F.floor(F.rand(seed) * _spread(lk, hot.left, n)).cast("int"))
+        .withColumn("__rb", F.explode(F.sequence(F.lit(0), _copies(lk, hot.right, n) - 1)))
     )
     salted_right = (
-        right.withColumn("__rb2", F.floor(F.rand(seed + 1) * _bucket_count(rk, hot.right, n)).cast("int"))
-        .withColumn("__lb2", F.explode(F.sequence(F.lit(0), _bucket_count(rk, hot.left, n) - 1)))
+        right.withColumn("__rb2", F.floor(F.rand(seed + 1) * _spread(rk, hot.right, n)).cast("int"))
+        .withColumn("__lb2", F.explode(F.sequence(F.lit(0), _copies(rk, hot.left, n) - 1)))
         .withColumn("__matched", F.lit(True))
     )
     cond = (lk == rk) & (F.col("__lb") == F.col("__lb2")) & (F.col("__rb") == F.col("__rb2"))
@@ -150,11 +176,11 @@ def skew_safe_join(
         joined = salted_left.join(salted_right, cond, "inner")
     else:
         joined = salted_left.join(salted_right, cond, "left")
-        if hot.right:
+        right_values = tuple(v for v in hot.right if v is not None)
+        if right_values:
             # A key hot on the right has right rows, so a left copy that found
             # none in its bucket is a duplicate of a matched copy: drop it.
-            right_hot = F.coalesce(lk.isin(list(hot.right)), F.lit(False))
-            joined = joined.where(~(right_hot & F.col("__matched").isNull()))
+            joined = joined.where(~(is_hot(lk, right_values) & F.col("__matched").isNull()))
     return joined.drop("__lb", "__rb", "__lb2", "__rb2", "__matched")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from .joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, skew_safe_join
-from .ordering import lead_within_key, number_rows
+from .ordering import lead_by_key, lead_within_key, number_rows
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -96,9 +96,13 @@ def close_validity_intervals(
     """Set ``end`` to the next version's start minus one day within each key; NULL for the last.
 
     The source's own end is not consulted. ``order`` must start with the
-    start column. Hot keys are split (see ``lead_within_key``).
+    start column. Hot key groups are split over many tasks (``lead_by_key``,
+    ``lead_within_key``); the others use a plain window.
     """
-    with_next = lead_within_key(df, keys, order, start, "__next_start")
+    if len(keys) == 1:
+        with_next = lead_by_key(df, keys[0], order, start, "__next_start")
+    else:
+        with_next = lead_within_key(df, keys, order, start, "__next_start")
     return with_next.withColumn(end, F.date_sub(F.col("__next_start").cast("date"), 1)).drop("__next_start")
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ..settings import ensure_checkpoint_dir, shuffle_partitions
 
@@ -53,12 +54,19 @@ def number_rows(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    # Range partitioning samples its input in a job of its own; keeping the
+    # input for the checkpoint job avoids computing it twice. Lost cached
+    # blocks are recomputed from lineage.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_PART, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id())
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a bounded table, so a single-task window is fine.
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,3 +112,30 @@ def lead_within_key(
         .withColumn(out, F.when(same_key, F.col("__next_value")))
         .drop("__seq", "__next_value", *[f"__next_{k}" for k in keys])
     )
+
+
+def lead_by_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``lead(value)`` within each ``key`` group, splitting only the hot groups.
+
+    One sketch aggregation finds keys (or the NULL key) holding a large share
+    of the rows. Their rows go through ``lead_within_key``, spread over many
+    tasks; all other rows use a plain window partitioned by the key, one
+    shuffle and no extra jobs.
+    """
+    from .joins import find_hot_keys, hot_key_support, is_hot
+
+    hot = find_hot_keys({"k": (df, key)}, hot_key_support(df.sparkSession, num_partitions))["k"]
+    window = Window.partitionBy(key).orderBy(*order)
+    if not hot:
+        return df.withColumn(out, F.lead(value).over(window))
+    hot_rows = df.where(is_hot(F.col(key), hot))
+    cold_rows = df.where(~is_hot(F.col(key), hot))
+    split = lead_within_key(hot_rows, [key], order, value, out, num_partitions)
+    return cold_rows.withColumn(out, F.lead(value).over(window)).unionByName(split)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from plans_util import plan_text
 from tessera.operators.checks import check_primary_key
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.joins import HotKeys, orphan_rows, skew_safe_join
-from tessera.operators.ordering import lead_within_key, number_rows, sort_spec
+from tessera.operators.joins import HotKeys, find_hot_keys, orphan_rows, skew_safe_join
+from tessera.operators.ordering import lead_by_key, lead_within_key, number_rows, sort_spec
 
 
 def _rows(df):
@@ -107,3 +107,27 @@ def test_check_primary_key(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
     got = {(r["k"], r["rows"]) for r in check_primary_key(df, ["k"]).collect()}
     assert got == {(1, 2), (None, 1)}
+
+
+def test_lead_by_key_splits_hot_groups_and_equals_window_lead(spark):
+    # Key "H" holds half of the rows and NULL keys a quarter: both are split.
+    rows = [("H", i, dt.date(2020, 1, 1) + dt.timedelta(days=i % 40)) for i in range(200)]
+    rows += [(None, i, dt.date(2021, 1, 1) + dt.timedelta(days=i % 9)) for i in range(100)]
+    rows += [(f"k{i % 20}", i, dt.date(2019, 1, 1) + dt.timedelta(days=i % 3)) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, id int, s date")
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_last()]
+    got = lead_by_key(df, "k", order, "s", "nxt", num_partitions=4)
+    want = df.withColumn("nxt", F.lead("s").over(Window.partitionBy("k").orderBy(*order)))
+    assert _rows(got.select("k", "id", "s", "nxt")) == _rows(want.select("k", "id", "s", "nxt"))
+
+
+def test_hot_null_keys_are_spread_and_joins_stay_exact(spark):
+    left = spark.range(0, 2000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id") % 30).alias("lk"), F.col("id").alias("lv")
+    )
+    right = spark.createDataFrame([(k, f"r{k}") for k in range(25)] + [(None, "rn")], "rk long, rv string")
+    hot = find_hot_keys({"l": (left, "lk")}, 0.1)["l"]
+    assert None in hot
+    for how in ("left", "inner", "left_anti"):
+        plain = left.join(right, F.col("lk") == F.col("rk"), how)
+        assert _rows(skew_safe_join(left, right, "lk", "rk", how, buckets=4)) == _rows(plain), how
