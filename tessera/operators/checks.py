@@ -116,12 +116,3 @@ def orphan_counts(child: DataFrame, key: Column, key_name: str, parent: DataFram
     )
     parent_keys = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
     return per_key.join(parent_keys, F.col(key_name) == F.col("__pk"), "left_anti")
-
-
-def key_density_violations(dim: DataFrame, key: str) -> int:
-    """Rows whose surrogate key is NULL, repeated, or outside 1..row count."""
-    total = dim.count()
-    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    bad = F.col(key).isNull() | (F.col(key) < 1) | (F.col(key) > F.lit(total)) | (F.col("__n") > 1)
-    row = per_key.agg(F.coalesce(F.sum(F.when(bad, F.col("__n"))), F.lit(0)).alias("v")).first()
-    return int(row["v"])

@@ -209,6 +209,21 @@ def sales_orphan_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return orphan_rows(sales, "sls_cust_id", customers.select(F.col("cst_id").alias("__cid")), "__cid")
 
 
+def sales_duplicate_lines(sales: DataFrame) -> DataFrame:
+    """Sales lines that occur more than once, identical in every column, with their copy counts.
+
+    Lines have no line number, so a re-sent line is indistinguishable from
+    its original; this sizes how much re-sending inflates the fact. A grouped
+    count with map-side partial aggregation, so even a huge group of copies
+    reaches its reducer as one row per map task.
+    """
+    return (
+        sales.groupBy(*RAW_SALES_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def sales_date_sentinels(sales: DataFrame) -> DataFrame:
     """Line count per order-date placeholder value (zero or negative)."""
     return sentinel_counts(sales, "sls_order_dt")

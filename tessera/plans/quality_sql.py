@@ -77,6 +77,9 @@ SELECT {_SALES9} FROM crm_sales_details
 WHERE sls_cust_id IS NOT NULL
   AND sls_cust_id NOT IN (SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL)
 """
+SALES_DUPLICATE_LINES_SQL = (
+    f"SELECT {_SALES9}, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"
+)
 SALES_DATE_SENTINELS_SQL = (
     "SELECT sls_order_dt, count(*) AS rows FROM crm_sales_details WHERE sls_order_dt <= 0 GROUP BY sls_order_dt"
 )

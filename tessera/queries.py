@@ -211,6 +211,11 @@ def sales_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sales_orphan_customers(raw["crm_sales_details"], raw["crm_cust_info"])
 
 
+def sales_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines repeated exactly, with their copy counts."""
+    return quality.sales_duplicate_lines(_raw(spark, source_dir, "crm_sales_details"))
+
+
 def sales_date_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line count per zero or negative order-date placeholder."""
     return quality.sales_date_sentinels(_raw(spark, source_dir, "crm_sales_details"))

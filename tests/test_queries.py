@@ -34,7 +34,7 @@ CHECKS = [
     "product_category_orphans", "product_name_whitespace", "product_cost_violations_bronze",
     "product_interval_violations_bronze", "category_whitespace", "demographics_key_pattern_bronze",
     "demographics_future_birthdates", "locations_key_pattern", "sales_order_number_whitespace",
-    "sales_orphan_products", "sales_orphan_customers", "sales_date_sentinels", "sales_date_format_violations",
+    "sales_orphan_products", "sales_orphan_customers", "sales_date_sentinels", "sales_duplicate_lines", "sales_date_format_violations",
     "sales_date_bounds_bronze", "sales_event_order_bronze", "sales_measure_violations_bronze",
     "coded_value_domains_silver", "product_cost_violations_silver", "product_interval_violations_silver",
     "demographics_key_pattern_silver", "sales_date_bounds_silver", "sales_event_order_silver",
