@@ -112,15 +112,30 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products_dim: DataFrame,
+    customers_dim: DataFrame,
+    product_attributes: tuple[str, ...] = (),
+    customer_attributes: tuple[str, ...] = (),
+) -> DataFrame:
     """Sales lines with natural keys swapped for surrogate keys (left joins).
 
     Unmatched lines keep a NULL key; a key repeated in a dimension multiplies
     the line. Hot product numbers or customer ids (one wholesale account can
     hold a large share of all lines) are salted rather than sent to one task.
+
+    ``product_attributes`` and ``customer_attributes`` name dimension columns
+    to carry along with the keys. Because a surrogate key identifies one
+    dimension row, this equals joining the finished fact back to the
+    dimension on the key, without a second shuffle of the fact.
     """
-    product_map = products_dim.select(F.col("product_number").alias("__product_number"), "product_key")
-    customer_map = customers_dim.select(F.col("customer_id").alias("__customer_id"), "customer_key")
+    product_map = products_dim.select(
+        F.col("product_number").alias("__product_number"), "product_key", *product_attributes
+    )
+    customer_map = customers_dim.select(
+        F.col("customer_id").alias("__customer_id"), "customer_key", *customer_attributes
+    )
     joined = lookup_surrogate_keys(
         sales, [(product_map, "sls_prd_key", "__product_number"), (customer_map, "sls_cust_id", "__customer_id")]
     )
@@ -134,6 +149,8 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_attributes,
+        *customer_attributes,
     )
 
 
@@ -149,8 +166,16 @@ class StarSchema:
         return {"dim_customer": self.dim_customer, "dim_products": self.dim_products, "fact_sales": self.fact_sales}
 
 
-def build_star(silver: dict[str, DataFrame]) -> StarSchema:
-    """Dimensions from the cleaned masters, then the fact against those same dimensions."""
+def build_star(
+    silver: dict[str, DataFrame],
+    product_attributes: tuple[str, ...] = (),
+    customer_attributes: tuple[str, ...] = (),
+) -> StarSchema:
+    """Dimensions from the cleaned masters, then the fact against those same dimensions.
+
+    Attribute names, if given, are carried into the fact (see ``fact_sales``).
+    """
     customers = dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return StarSchema(customers, products, fact_sales(silver["crm_sales_details"], products, customers))
+    fact = fact_sales(silver["crm_sales_details"], products, customers, product_attributes, customer_attributes)
+    return StarSchema(customers, products, fact)

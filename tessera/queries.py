@@ -56,8 +56,14 @@ def silver_tables(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
     )
 
 
-def star_schema(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> gold.StarSchema:
-    return gold.build_star(silver_tables(spark, source_dir, as_of))
+def star_schema(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    product_attributes: tuple[str, ...] = (),
+    customer_attributes: tuple[str, ...] = (),
+) -> gold.StarSchema:
+    return gold.build_star(silver_tables(spark, source_dir, as_of), product_attributes, customer_attributes)
 
 
 # Cleaned layer ---------------------------------------------------------------
@@ -368,13 +374,13 @@ def report_sales_monthly(spark: SparkSession, source_dir: str, as_of: str = DEFA
 
 def sales_by_category_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per category group and order year: orders, total sales and quantity."""
-    star = star_schema(spark, source_dir, as_of)
+    star = star_schema(spark, source_dir, as_of, product_attributes=("category",))
     return reports.sales_by_category_year(star.fact_sales, star.dim_products)
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per country and order year: orders, distinct customers, total sales and quantity."""
-    star = star_schema(spark, source_dir, as_of)
+    star = star_schema(spark, source_dir, as_of, customer_attributes=("country",))
     return reports.sales_by_country_year(star.fact_sales, star.dim_customer)
 
 

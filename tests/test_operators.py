@@ -131,3 +131,17 @@ def test_hot_null_keys_are_spread_and_joins_stay_exact(spark):
     for how in ("left", "inner", "left_anti"):
         plain = left.join(right, F.col("lk") == F.col("rk"), how)
         assert _rows(skew_safe_join(left, right, "lk", "rk", how, buckets=4)) == _rows(plain), how
+
+
+def test_reports_equal_with_and_without_carried_attributes(spark, sf001):
+    import tessera.queries as Q
+    from tessera.plans import reports
+
+    star = Q.star_schema(spark, sf001)
+    carried = Q.star_schema(spark, sf001, product_attributes=("category",), customer_attributes=("country",))
+    assert _rows(reports.sales_by_category_year(star.fact_sales, star.dim_products)) == _rows(
+        reports.sales_by_category_year(carried.fact_sales, carried.dim_products)
+    )
+    assert _rows(reports.sales_by_country_year(star.fact_sales, star.dim_customer)) == _rows(
+        reports.sales_by_country_year(carried.fact_sales, carried.dim_customer)
+    )
