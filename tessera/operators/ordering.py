@@ -139,3 +139,46 @@ def lead_by_key(
     cold_rows = df.where(~is_hot(F.col(key), hot))
     split = lead_within_key(hot_rows, [key], order, value, out, num_partitions)
     return cold_rows.withColumn(out, F.lead(value).over(window)).unionByName(split)
+
+
+def running_max_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = max of ``value`` over all rows strictly before each row in ``order``.
+
+    Equals ``max(value).over(Window.orderBy(order).rowsBetween(unboundedPreceding, -1))``
+    (NULL when no earlier row has a value) without gathering the table into
+    one task: rows are range-partitioned on ``order`` and checkpointed; each
+    partition computes its own running maximum, and the maxima of all earlier
+    partitions come from a table of one row per partition, prefix-maxed and
+    broadcast back.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_PART, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id())
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
+    # Rows keep their checkpointed order through the position tag.
+    within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    part_max = tagged.groupBy(_PART).agg(F.max(value).alias("__part_max"))
+    # One row per partition: a bounded table, so a single-task window is fine.
+    earlier_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_max.select(_PART, F.max("__part_max").over(earlier_parts).alias("__carried"))
+    return (
+        tagged.withColumn("__within", F.max(value).over(within))
+        .join(F.broadcast(carried), _PART)
+        .withColumn(out, F.greatest(F.col("__within"), F.col("__carried")))
+        .drop(_PART, _POS, "__within", "__carried")
+    )

@@ -31,6 +31,7 @@ from ..operators.checks import (
 )
 from ..operators.joins import orphan_rows
 from ..operators.modeling import check_star_integrity, source_conflicts
+from ..operators.ordering import running_max_before
 from ..schemas import BRONZE_DDL, SILVER_DDL, column_names
 from ..settings import (
     DEFAULT_AS_OF,
@@ -224,6 +225,33 @@ def sales_duplicate_lines(sales: DataFrame) -> DataFrame:
     )
 
 
+def late_arriving_orders(clean_sales: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders dated earlier than an order with a smaller order number, with how late they are.
+
+    Order numbers are issued in sequence, so an order whose date lies before
+    the latest date of all earlier-numbered orders arrived late (it was
+    backdated or delivered late). One row per such order: its date (the
+    earliest of its lines), the latest earlier date and the days between.
+    This is the lateness a streaming job's watermark has to tolerate. Only
+    plausible dates take part (from 1990-01-01 up to the run time), so one
+    far-future typo cannot make every later order look late. The running
+    maximum is computed without gathering the orders in one task.
+    """
+    plausible = F.col("sls_order_dt").between(F.lit(ORDER_DATE_MIN).cast("date"), F.lit(as_of).cast("date"))
+    orders = (
+        clean_sales.where(F.col("sls_ord_num").isNotNull() & plausible)
+        .groupBy(F.col("sls_ord_num").alias("order_number"))
+        .agg(F.min("sls_order_dt").alias("order_date"))
+    )
+    ranked = running_max_before(orders, [F.col("order_number").asc()], "order_date", "latest_earlier_order_date")
+    return ranked.where(F.col("latest_earlier_order_date") > F.col("order_date")).select(
+        "order_number",
+        "order_date",
+        "latest_earlier_order_date",
+        F.datediff("latest_earlier_order_date", "order_date").alias("days_late"),
+    )
+
+
 def sales_date_sentinels(sales: DataFrame) -> DataFrame:
     """Line count per order-date placeholder value (zero or negative)."""
     return sentinel_counts(sales, "sls_order_dt")

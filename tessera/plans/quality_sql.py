@@ -143,6 +143,23 @@ WHERE coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls
 SALES_MEASURE_VIOLATIONS_SILVER_SQL = (
     f"WITH {SILVER_CTES} SELECT sls_ord_num, sls_sales, sls_quantity, sls_price FROM silver_sales WHERE {_MEASURE}"
 )
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH {SILVER_CTES},
+orders AS (
+    SELECT sls_ord_num AS order_number, min(sls_order_dt) AS order_date
+    FROM silver_sales
+    WHERE sls_ord_num IS NOT NULL AND sls_order_dt BETWEEN DATE '1990-01-01' AND DATE '2026-01-01'
+    GROUP BY sls_ord_num
+),
+ranked AS (
+    SELECT *, max(order_date) OVER (ORDER BY order_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS latest_earlier_order_date
+    FROM orders
+)
+SELECT order_number, order_date, latest_earlier_order_date,
+       CAST(datediff('day', order_date, latest_earlier_order_date) AS INTEGER) AS days_late
+FROM ranked WHERE latest_earlier_order_date > order_date
+"""
 ERP_ORPHAN_CUSTOMERS_SQL = f"""
 WITH {SILVER_CTES},
 crm AS (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL)

@@ -299,6 +299,11 @@ def sales_measure_violations_silver(spark: SparkSession, source_dir: str, as_of:
     )
 
 
+def late_arriving_orders(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders dated before an earlier-numbered order, with the days they arrived late."""
+    return quality.late_arriving_orders(silver_sales(spark, source_dir, as_of), as_of)
+
+
 def erp_orphan_customers(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Cleaned ERP rows whose customer number matches no CRM customer."""
     s = silver_tables(spark, source_dir, as_of)

@@ -145,3 +145,13 @@ def test_reports_equal_with_and_without_carried_attributes(spark, sf001):
     assert _rows(reports.sales_by_country_year(star.fact_sales, star.dim_customer)) == _rows(
         reports.sales_by_country_year(carried.fact_sales, carried.dim_customer)
     )
+
+
+def test_running_max_before_equals_global_window(spark):
+    from tessera.operators.ordering import running_max_before
+
+    rows = [(f"o{i:04d}", None if i % 13 == 0 else dt.date(2020, 1, 1) + dt.timedelta(days=(i * 37) % 400)) for i in range(700)]
+    df = spark.createDataFrame(rows, "k string, d date")
+    got = running_max_before(df, [F.col("k").asc()], "d", "m", num_partitions=6)
+    want = df.withColumn("m", F.max("d").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1)))
+    assert _rows(got.select("k", "d", "m")) == _rows(want.select("k", "d", "m"))

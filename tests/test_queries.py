@@ -38,7 +38,7 @@ CHECKS = [
     "sales_date_bounds_bronze", "sales_event_order_bronze", "sales_measure_violations_bronze",
     "coded_value_domains_silver", "product_cost_violations_silver", "product_interval_violations_silver",
     "demographics_key_pattern_silver", "sales_date_bounds_silver", "sales_event_order_silver",
-    "sales_measure_violations_silver", "erp_orphan_customers", "gender_source_conflicts",
+    "sales_measure_violations_silver", "erp_orphan_customers", "late_arriving_orders", "gender_source_conflicts",
     "dim_customer_gender_domain", "star_integrity_orphans", "product_join_fanout", "customer_join_fanout",
     "profile_bronze", "validate_silver", "validate_gold",
 ]
