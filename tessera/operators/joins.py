@@ -43,15 +43,16 @@ def _python_value(value: str, dtype) -> object:
 _NULL_TOKEN = "\u0000<null>"
 
 
-def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> dict[str, tuple]:
-    """Hot key values of several inputs, found in one aggregation.
+def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> dict[str, dict]:
+    """Hot key values of several inputs, with their share of rows, found in one aggregation.
 
     Each input contributes its key column, tagged with its name; a bounded
     frequent-items sketch (``approx_top_k``) per input keeps at most
     ``ceil(1 / support)`` candidates with estimated counts, and a candidate is
-    hot when its count reaches ``support`` of that input's rows. ``None`` in
-    a result means the NULL key is hot (NULL keys hash to one task too). Only
-    the small sketches cross the shuffle, and the result is bounded by
+    hot when its count reaches ``support`` of that input's rows. Each result
+    maps a hot value to its estimated share of the input's rows; a ``None``
+    key means the NULL key is hot (NULL keys hash to one task too). Only the
+    small sketches cross the shuffle, and the result is bounded by
     construction.
     """
     top = int(math.ceil(1.0 / support))
@@ -68,19 +69,29 @@ def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> di
     summary = union.groupBy("__side").agg(
         F.count(F.lit(1)).alias("__n"), F.expr(f"approx_top_k(__key, {top}, {tracked})").alias("__top")
     )
-    found = {name: () for name in sides}
+    found: dict[str, dict] = {name: {} for name in sides}
     for row in summary.collect():
         df, col = sides[row["__side"]]
         dtype = df.schema[col].dataType
-        threshold = support * row["__n"]
-        found[row["__side"]] = tuple(
-            None if item["item"] == _NULL_TOKEN else _python_value(item["item"], dtype)
+        total = row["__n"]
+        found[row["__side"]] = {
+            (None if item["item"] == _NULL_TOKEN else _python_value(item["item"], dtype)): item["count"] / total
             for item in (row["__top"] or [])
-            if item["count"] >= threshold
-        )
+            if item["count"] >= support * total
+        }
     return found
 
 
+def merge_hot(*sets) -> dict:
+    """Union of hot-key sets, keeping the larger share of a key found in several."""
+    merged: dict = {}
+    for hot in sets:
+        for value in hot:
+            share = hot[value] if isinstance(hot, dict) else 1.0
+            merged[value] = max(share, merged.get(value, 0.0))
+    return merged
+
+
 def is_hot(key: Column, hot: tuple) -> Column:
     """True for rows whose key is one of the hot values (or NULL, when NULL is hot)."""
     values = [v for v in hot if v is not None]
@@ -95,25 +106,47 @@ def hot_keys(df: DataFrame, col: str, support: float) -> list:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot key values of the two sides of a join, found up front."""
+    """Hot keys of the two sides of a join, found up front.
 
-    left: tuple
-    right: tuple
+    Each side is a mapping of value to share of rows (as ``find_hot_keys``
+    returns) or a plain collection of values, which are then split over all
+    buckets.
+    """
 
+    left: object
+    right: object
 
-def _spread(key: Column, hot: tuple, buckets: int) -> Column:
-    """Buckets a row's own side spreads its key over: all of them for hot keys."""
-    if not hot:
-        return F.lit(1)
-    return F.when(is_hot(key, hot), F.lit(buckets)).otherwise(F.lit(1))
 
+def _buckets(key: Column, hot, n: int, include_null: bool) -> Column:
+    """Buckets a hot key is split into, by its share of rows; 1 for other keys.
 
-def _copies(key: Column, hot: tuple, buckets: int) -> Column:
+    A key holding share ``s`` gets about ``2 * s * n`` of the ``n`` buckets
+    (at least 2), so all hot keys together use about ``3n`` buckets however
+    many there are. Values given without a share get all ``n``. NULL keys,
+    which never match, get ``n`` on their own side and are never copied.
+    """
+    groups: dict[int, list] = {}
+    for value in hot:
+        if value is None:
+            continue
+        share = hot[value] if isinstance(hot, dict) else None
+        count = n if share is None else max(2, min(n, math.ceil(2 * share * n)))
+        groups.setdefault(count, []).append(value)
+    expr = F.when(key.isNull(), F.lit(n)) if include_null and None in hot else None
+    for count, values in sorted(groups.items()):
+        cond = key.isin(values)
+        expr = F.when(cond, F.lit(count)) if expr is None else expr.when(cond, F.lit(count))
+    return F.lit(1) if expr is None else expr.otherwise(F.lit(1))
+
+
+def _spread(key: Column, hot, buckets: int) -> Column:
+    """Buckets a row's own side spreads its key over."""
+    return _buckets(key, hot, buckets, include_null=True)
+
+
+def _copies(key: Column, hot, buckets: int) -> Column:
     """Copies a row needs for the other side's hot keys (NULL never matches, so never copied)."""
-    values = tuple(v for v in hot if v is not None)
-    if not values:
-        return F.lit(1)
-    return F.when(is_hot(key, values), F.lit(buckets)).otherwise(F.lit(1))
+    return _buckets(key, hot, buckets, include_null=False)
 
 
 def skew_safe_join(
@@ -128,6 +161,10 @@ def skew_safe_join(
 ) -> DataFrame:
     """Equi-join ``left.left_key = right.right_key`` (``inner``, ``left``, ``left_anti``, ``left_semi``).
 
+    ``buckets`` (default: the shuffle partitions) is the most buckets one hot
+    key is split into. Hot right-side values passed in ``hot`` must occur in
+    ``right`` (as those found by ``find_hot_keys`` do).
+
     Result rows equal the plain join's. The two key columns must have
     different names. For anti and semi joins the right side is first reduced
     to its distinct keys (with map-side partial aggregation), so only the left
@@ -146,10 +183,10 @@ def skew_safe_join(
         if how not in ("left_anti", "left_semi"):
             sides["right"] = (right, right_key)
         found = find_hot_keys(sides, support)
-        hot = HotKeys(found["left"], found.get("right", ()))
+        hot = HotKeys(found["left"], found.get("right", {}))
     if how in ("left_anti", "left_semi"):
         # The right side now holds each key once, so it cannot be hot.
-        hot = HotKeys(hot.left, ())
+        hot = HotKeys(hot.left, {})
     if n <= 1 or (not hot.left and not hot.right):
         return left.join(right, F.col(left_key) == F.col(right_key), how)
 

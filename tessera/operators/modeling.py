@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from .joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, skew_safe_join
+from .joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, merge_hot, skew_safe_join
 from .ordering import lead_by_key, lead_within_key, number_rows
 
 
@@ -60,7 +60,7 @@ def integrate_sources(
         hot_other = hot[f"other{i}"]
         out = skew_safe_join(out, df, mkey, okey, "left", hot=HotKeys(hot_master, hot_other))
         # After a join the master side also carries the other side's hot keys.
-        hot_master = tuple(dict.fromkeys(hot_master + hot_other))
+        hot_master = merge_hot(hot_master, hot_other)
     return out
 
 

@@ -39,6 +39,7 @@ def test_csv_round_trip_keeps_padding_empty_strings_and_nulls(spark, odd, scratc
 
 def test_csv_ingest_fails_on_a_malformed_value(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
+    # A deliberately malformed extract, made up for the test.
     with open(path, "w") as fh:
         fh.write("a,b\r\n1,x\r\nnot-a-number,y\r\n")
     with pytest.raises(Exception):
@@ -61,6 +62,7 @@ def test_refresh_is_idempotent_and_failure_keeps_previous_tables(spark, sf001, s
     for t in RAW_TABLES:
         if t != "crm_sales_details":
             os.symlink(f"{extracts}/{t}.csv", f"{broken}/{t}.csv")
+    # A deliberately broken sales extract, made up for the test.
     with open(f"{broken}/crm_sales_details.csv", "w") as fh:
         fh.write(",".join(column_names(BRONZE_DDL["crm_sales_details"])) + "\r\nSO1,P-1,not-a-number,1,1,1,1,1,1\r\n")
     runs_before = {layer: wh.current_run(layer) for layer in ("bronze", "silver", "gold")}

@@ -155,3 +155,19 @@ def test_running_max_before_equals_global_window(spark):
     got = running_max_before(df, [F.col("k").asc()], "d", "m", num_partitions=6)
     want = df.withColumn("m", F.max("d").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, -1)))
     assert _rows(got.select("k", "d", "m")) == _rows(want.select("k", "d", "m"))
+
+
+def test_hot_keys_get_buckets_by_share(spark):
+    from tessera.operators.joins import _spread
+
+    df = spark.range(1).select(F.lit(0).alias("k"), F.lit(5).alias("j"), F.lit(None).cast("int").alias("z"))
+    hot = {0: 0.3, 5: 0.07, None: 0.2}
+    row = df.select(_spread(F.col("k"), hot, 8), _spread(F.col("j"), hot, 8), _spread(F.col("z"), hot, 8)).first()
+    # ceil(2 * 0.3 * 8) = 5; small shares get at least 2; hot NULLs spread over all 8.
+    assert tuple(row) == (5, 2, 8)
+    left, right = _skewed(spark)
+    found = find_hot_keys({"l": (left, "lk"), "r": (right, "rk")}, 0.05)
+    assert 0 in found["l"] and 7 in found["r"]
+    plain = left.join(right, F.col("lk") == F.col("rk"), "left")
+    salted = skew_safe_join(left, right, "lk", "rk", "left", buckets=8, hot=HotKeys(found["l"], found["r"]))
+    assert _rows(salted) == _rows(plain)
