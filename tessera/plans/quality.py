@@ -188,6 +188,18 @@ def customer_id_duplicates(customers: DataFrame) -> DataFrame:
     return check_primary_key(customers, ["cst_id"])
 
 
+def customer_key_conflicts(customers: DataFrame) -> DataFrame:
+    """Customer numbers held by more than one customer id, with the number of ids.
+
+    ERP data joins on the customer number, so such a number hands its
+    birthdate, gender and country to every id that holds it. The (number, id)
+    pairs are made distinct first, with partial aggregation, so even a
+    number repeated on a third of all rows costs one row per map task.
+    """
+    pairs = customers.where(F.col("cst_key").isNotNull() & F.col("cst_id").isNotNull()).select("cst_key", "cst_id").distinct()
+    return pairs.groupBy("cst_key").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
+
+
 def product_id_duplicates(products: DataFrame) -> DataFrame:
     """Product version ids that repeat or are NULL, with row counts."""
     return check_primary_key(products, ["prd_id"])
@@ -299,6 +311,15 @@ def customer_join_fanout(dim_customer: DataFrame) -> DataFrame:
     return check_join_fanout(dim_customer, "customer_id")
 
 
+def key_density_rows(dim: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose surrogate key is NULL, repeated, or outside 1..row count."""
+    total = dim.count()
+    repeated = dim.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    flagged = dim.join(repeated, F.col(key) == F.col("__k"), "left")
+    bad = F.col(key).isNull() | (F.col(key) < 1) | (F.col(key) > F.lit(total)) | F.col("__n").isNotNull()
+    return flagged.where(bad).drop("__k", "__n")
+
+
 def key_density(dim: DataFrame, key: str, rule: str) -> DataFrame:
     """(rule, violations): dimension rows whose key is NULL, repeated or outside 1..N."""
     total = dim.count()
@@ -412,6 +433,8 @@ def validate_gold(star, catalog_source=None) -> QualityReport:
         key_density(dim_p, "product_key", "product_key_density"),
         key_density(dim_c, "customer_key", "customer_key_density"),
     ]
+    rows["product_key_density"] = lambda: key_density_rows(dim_p, "product_key")
+    rows["customer_key_density"] = lambda: key_density_rows(dim_c, "customer_key")
     listing = None
     if catalog_source is not None:
         from .catalog import column_catalog

@@ -44,6 +44,11 @@ _SILVER_NAMES = {
 CUSTOMER_ID_DUPLICATES_SQL = (
     "SELECT cst_id, count(*) AS rows FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"
 )
+CUSTOMER_KEY_CONFLICTS_SQL = """
+SELECT cst_key, count(DISTINCT cst_id) AS ids FROM crm_cust_info
+WHERE cst_key IS NOT NULL AND cst_id IS NOT NULL
+GROUP BY cst_key HAVING count(DISTINCT cst_id) > 1
+"""
 CUSTOMER_NAME_WHITESPACE_SQL = f"SELECT * FROM crm_cust_info WHERE {_outer_spaces('cst_firstname', 'cst_lastname')}"
 CODED_VALUE_DOMAINS_BRONZE_SQL = _coded("{table}")
 PRODUCT_ID_DUPLICATES_SQL = (

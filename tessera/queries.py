@@ -143,6 +143,11 @@ def customer_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw_rule(spark, source_dir, "crm_cust_info", quality.customer_row_rules(), "customer_name_whitespace")
 
 
+def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CRM customer numbers held by more than one customer id."""
+    return quality.customer_key_conflicts(_raw(spark, source_dir, "crm_cust_info"))
+
+
 def coded_value_domains_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw values, with counts, of every coded column."""
     return quality.coded_domains(raw_tables(spark, source_dir))

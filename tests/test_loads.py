@@ -76,6 +76,12 @@ def test_refresh_is_idempotent_and_failure_keeps_previous_tables(spark, sf001, s
     # wrote before the broken one (written, logged, never committed).
     assert log.where(F.col("status") == "ok").count() == 30 + RAW_TABLES.index("crm_sales_details")
 
+    # Restarting after the failure with good extracts ends in the clean state.
+    third = {(r["layer"], r["table_name"]): r["rows"] for r in loads.load_warehouse(spark, extracts, wh).collect()}
+    assert third == first
+    assert _bag(wh.read("gold", "fact_sales")) == fact_before
+    assert wh.current_run("gold") != runs_before["gold"]
+
 
 def test_silver_counts_follow_the_cleaning_rules(spark, sf001, scratch_dir):
     got = {r["table_name"]: r["rows"] for r in Q.load_silver(spark, sf001, root=os.path.join(scratch_dir, "wh")).collect()}

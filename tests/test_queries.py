@@ -30,7 +30,7 @@ WITH_SQL = {
     "overlong_values": report_sql.OVERLONG_VALUES_SQL,
 }
 CHECKS = [
-    "customer_id_duplicates", "customer_name_whitespace", "coded_value_domains_bronze", "product_id_duplicates",
+    "customer_id_duplicates", "customer_name_whitespace", "customer_key_conflicts", "coded_value_domains_bronze", "product_id_duplicates",
     "product_category_orphans", "product_name_whitespace", "product_cost_violations_bronze",
     "product_interval_violations_bronze", "category_whitespace", "demographics_key_pattern_bronze",
     "demographics_future_birthdates", "locations_key_pattern", "sales_order_number_whitespace",
