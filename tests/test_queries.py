@@ -68,3 +68,21 @@ def test_surrogate_keys_are_dense_and_fact_keeps_every_line(spark, sf001):
         assert keys == list(range(1, len(keys) + 1))
     raw_lines = Q.raw_tables(spark, sf001)["crm_sales_details"].count()
     assert star.fact_sales.count() >= raw_lines
+
+
+def test_star_does_not_depend_on_partitioning(spark, odd):
+    from collections import Counter
+
+    def star_rows():
+        star = Q.star_schema(spark, odd)
+        return [Counter(tuple(r) for r in df.collect()) for df in (star.dim_customer, star.dim_products, star.fact_sales)]
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = star_rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = star_rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
