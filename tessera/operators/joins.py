@@ -2,8 +2,8 @@
 
 ``skew_safe_join`` is an equi-join on one column whose hot keys (keys holding
 a large share of either side's rows) are salted: rows of the side where the
-key is hot are spread over ``buckets`` random buckets and the matching rows of
-the other side are copied into every bucket. Other keys join as usual, so
+key is hot are spread over buckets by a hash of their content and the
+matching rows of the other side are copied into every bucket. Other keys join as usual, so
 the plan is one shuffle join plus two bounded heavy-hitter passes.
 
 Hot keys are found with ``approx_top_k``, a frequent-items sketch whose
@@ -157,7 +157,7 @@ def skew_safe_join(
     how: str = "left",
     buckets: int | None = None,
     hot: HotKeys | None = None,
-    seed: int = 17,
+    left_salt: str | None = None,
 ) -> DataFrame:
     """Equi-join ``left.left_key = right.right_key`` (``inner``, ``left``, ``left_anti``, ``left_semi``).
 
@@ -169,6 +169,12 @@ def skew_safe_join(
     different names. For anti and semi joins the right side is first reduced
     to its distinct keys (with map-side partial aggregation), so only the left
     side can be hot.
+
+    A row's bucket comes from a hash of its whole content, so a retried task
+    puts every row where the lost attempt did, whatever order its input
+    arrives in. Rows identical in every column share a bucket; when a hot key
+    may consist of such copies, tag rows while their order is still fixed (as
+    read from storage) and pass the tag column as ``left_salt``.
     """
     spark = left.sparkSession
     how = {"left_outer": "left", "leftouter": "left", "anti": "left_anti", "semi": "left_semi"}.get(how, how)
@@ -191,14 +197,16 @@ def skew_safe_join(
         return left.join(right, F.col(left_key) == F.col(right_key), how)
 
     lk, rk = F.col(left_key), F.col(right_key)
+    left_hash = F.col(left_salt) if left_salt else F.xxhash64(*[F.col(c) for c in left.columns])
+    right_hash = F.xxhash64(*[F.col(c) for c in right.columns])
     # Each left row picks one left-bucket and is copied to every right-bucket
     # of its key; right rows mirror this, so every matching pair meets once.
     salted_left = (
-        left.withColumn("__lb", F.floor(F.rand(seed) * _spread(lk, hot.left, n)).cast("int"))
+        left.withColumn("__lb", F.pmod(left_hash, _spread(lk, hot.left, n)).cast("int"))
         .withColumn("__rb", F.explode(F.sequence(F.lit(0), _copies(lk, hot.right, n) - 1)))
     )
     salted_right = (
-        right.withColumn("__rb2", F.floor(F.rand(seed + 1) * _spread(rk, hot.right, n)).cast("int"))
+        right.withColumn("__rb2", F.pmod(right_hash, _spread(rk, hot.right, n)).cast("int"))
         .withColumn("__lb2", F.explode(F.sequence(F.lit(0), _copies(rk, hot.left, n) - 1)))
         .withColumn("__matched", F.lit(True))
     )

@@ -77,6 +77,11 @@ def lookup_surrogate_keys(
     Each map holds the map key and the surrogate key column(s). Unmatched
     facts stay, with NULL keys. Hot natural keys of the fact (and repeated
     keys of a map) are found in one aggregation and salted.
+
+    Fact lines are tagged once, before any shuffle, with a hash of their
+    content and position; the tag is the salt of every lookup, so even a hot
+    key made of identical re-sent lines is split, and it is reproducible when
+    the fact is read from storage (as the cleaned sales lines are).
     """
     support = hot_key_support(fact.sparkSession)
     sides = {}
@@ -84,10 +89,15 @@ def lookup_surrogate_keys(
         sides[f"f{i}"] = (fact, fkey)
         sides[f"m{i}"] = (m, mkey)
     hot = find_hot_keys(sides, support)
-    out = fact
+    columns = fact.columns
+    out = fact.withColumn(
+        "__line_salt", F.xxhash64(*[F.col(c) for c in columns], F.monotonically_increasing_id())
+    )
     for i, (m, fkey, mkey) in enumerate(key_maps):
-        out = skew_safe_join(out, m, fkey, mkey, "left", hot=HotKeys(hot[f"f{i}"], hot[f"m{i}"]))
-    return out
+        out = skew_safe_join(
+            out, m, fkey, mkey, "left", hot=HotKeys(hot[f"f{i}"], hot[f"m{i}"]), left_salt="__line_salt"
+        )
+    return out.drop("__line_salt")
 
 
 def close_validity_intervals(
