@@ -107,3 +107,10 @@ def test_declared_schemas_match_the_plans(spark, sf001):
         assert df.schema.simpleString() == f"struct<{GOLD_DDL[name].replace(' ', ':').replace(',:', ',')}>"
     catalog = column_catalog(spark, Q.raw_tables(spark, sf001))
     assert catalog.count() == sum(len(column_names(d)) for d in (*BRONZE_DDL.values(), *SILVER_DDL.values(), *GOLD_DDL.values()))
+
+
+def test_command_line_runs_a_named_query(spark, sf001, capsys):
+    from tessera.__main__ import main
+
+    assert main(["query", "sales_date_sentinels", sf001]) == 0
+    assert "sls_order_dt" in capsys.readouterr().out
