@@ -22,8 +22,9 @@ from pyspark.sql.types import IntegralType
 
 from ..settings import shuffle_partitions
 
-# Largest lookup, in rows, that is broadcast instead of shuffled.
+# Largest lookup that is broadcast instead of shuffled: rows, and bytes of text.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Smallest share of rows treated as a possible hot key.
 _MIN_SUPPORT = 1e-4
 
@@ -236,13 +237,21 @@ def bounded_broadcast_join(
     lookup_key: str,
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
-    """Join a lookup table, broadcasting it only after its row count is checked.
+    """Join a lookup table, broadcasting it only after its size is checked.
 
-    Beyond ``row_limit`` the lookup is joined with ``skew_safe_join`` instead.
+    One pass over at most ``row_limit + 1`` lookup rows measures the row
+    count and the text size of the row values; only when both are within the
+    limits is the lookup broadcast. Beyond them it is joined with
+    ``skew_safe_join`` instead.
     """
     cond = F.col(left_key) == F.col(lookup_key)
-    if lookup.limit(row_limit + 1).count() <= row_limit:
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in lookup.columns])
+    measured = lookup.limit(row_limit + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")
+    ).first()
+    if measured["rows"] <= row_limit and measured["bytes"] <= byte_limit:
         return left.join(F.broadcast(lookup), cond, how)
     return skew_safe_join(left, lookup, left_key, lookup_key, how)
 

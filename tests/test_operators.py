@@ -171,3 +171,20 @@ def test_hot_keys_get_buckets_by_share(spark):
     plain = left.join(right, F.col("lk") == F.col("rk"), "left")
     salted = skew_safe_join(left, right, "lk", "rk", "left", buckets=8, hot=HotKeys(found["l"], found["r"]))
     assert _rows(salted) == _rows(plain)
+
+
+def test_lookup_is_broadcast_only_within_its_limits(spark):
+    from plans_util import plan_text
+    from tessera.operators.joins import bounded_broadcast_join
+
+    facts = spark.range(0, 500).select((F.col("id") % 7).alias("k"), "id")
+    lookup = spark.createDataFrame([(k, f"name{k}") for k in range(5)], "lk long, name string")
+    small = bounded_broadcast_join(facts, lookup, "k", "lk")
+    assert "BroadcastHashJoin" in plan_text(small)
+    plain = facts.join(lookup, F.col("k") == F.col("lk"), "left")
+    assert _rows(small) == _rows(plain)
+    # Over the row limit: no explicit broadcast, same rows.
+    big = bounded_broadcast_join(facts, lookup, "k", "lk", row_limit=3)
+    assert _rows(big) == _rows(plain)
+    over_bytes = bounded_broadcast_join(facts, lookup, "k", "lk", byte_limit=10)
+    assert _rows(over_bytes) == _rows(plain)
