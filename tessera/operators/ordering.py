@@ -9,7 +9,8 @@ bounded by the number of partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,20 @@ _PART = "__part"
 _POS = "__pos"
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` cached while a block runs several jobs over it, then release it.
+
+    Cached blocks lost with an executor are recomputed from lineage, so this
+    only saves work and never changes results.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def sort_spec(cols: Sequence[str], nulls_last: bool = True, descending: Sequence[str] = ()) -> list[Column]:
     """Ascending sort columns (descending for names in ``descending``) with one NULL placement."""
     spec = []
@@ -57,16 +72,13 @@ def number_rows(
     # Range partitioning samples its input in a job of its own; keeping the
     # input for the checkpoint job avoids computing it twice. Lost cached
     # blocks are recomputed from lineage.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(df) as source:
         tagged = (
             source.repartitionByRange(n, *order)
             .sortWithinPartitions(*order)
             .withColumn(_PART, F.spark_partition_id())
             .withColumn(_POS, F.monotonically_increasing_id())
         ).checkpoint(eager=True)
-    finally:
-        source.unpersist()
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a bounded table, so a single-task window is fine.
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -160,16 +172,13 @@ def running_max_before(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(df) as source:
         tagged = (
             source.repartitionByRange(n, *order)
             .sortWithinPartitions(*order)
             .withColumn(_PART, F.spark_partition_id())
             .withColumn(_POS, F.monotonically_increasing_id())
         ).checkpoint(eager=True)
-    finally:
-        source.unpersist()
     # Rows keep their checkpointed order through the position tag.
     within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
     part_max = tagged.groupBy(_PART).agg(F.max(value).alias("__part_max"))

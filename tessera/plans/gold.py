@@ -16,7 +16,7 @@ from ..functions.cleanse import resolve_by_precedence
 from ..operators.dedup import current_rows
 from ..operators.modeling import integrate_sources, lookup_attributes, lookup_surrogate_keys
 from ..operators.modeling import surrogate_key
-from ..operators.ordering import sort_spec
+from ..operators.ordering import persisted, sort_spec
 
 DIM_CUSTOMER_ORDER = [
     "customer_id",
@@ -67,9 +67,14 @@ def integrate_customers(customers: DataFrame, demographics: DataFrame, locations
 
 
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Ten-column customer dimension with ``customer_key`` = 1..N."""
-    rows = integrate_customers(customers, demographics, locations)
-    numbered = surrogate_key(rows, sort_spec(DIM_CUSTOMER_ORDER), "customer_key")
+    """Ten-column customer dimension with ``customer_key`` = 1..N.
+
+    The deduplicated customers feed both the hot-key sketch and the
+    numbering, so they stay cached until the numbered rows are checkpointed.
+    """
+    with persisted(customers) as cached:
+        rows = integrate_customers(cached, demographics, locations)
+        numbered = surrogate_key(rows, sort_spec(DIM_CUSTOMER_ORDER), "customer_key")
     return numbered.select("customer_key", *DIM_CUSTOMER_ORDER)
 
 
