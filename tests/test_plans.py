@@ -44,3 +44,16 @@ def test_suite_fuses_row_rules_into_one_aggregation_per_table(spark, sf001):
     assert len(scans) <= 15
     assert any("sls_ord_num" in s and "sls_price" in s and "sls_prd_key" not in s for s in scans)
     assert "EvalPython" not in plan
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
+def test_no_single_partition_window_over_table_sized_input(spark, sf001):
+    for build in (Q.dim_customer, Q.fact_sales, Q.silver_products, Q.late_arriving_orders):
+        plan = plan_text(build(spark, sf001), "simple")
+        inputs = _single_partition_inputs(plan)
+        # Only tables of one row per partition are gathered into one task.
+        assert all(re.search(r"HashAggregate\(keys=\[__part#\d+\]", line) for line in inputs), (build.__name__, inputs)
