@@ -7,7 +7,8 @@ exactly once across stops and restarts.
 
 ``start_rule_counts`` keeps running violation counts of the sales-line rules
 in the streaming state store. Orphan rules join each micro-batch to the
-static product and customer masters (stream-static left joins). Each
+distinct keys of the static product and customer masters (stream-static
+left joins), checkpointed once when the stream starts. Each
 micro-batch writes the complete counts under its epoch id, so a replayed
 epoch overwrites its own output and readers take the latest epoch.
 """
@@ -23,7 +24,7 @@ from ..functions import predicates as P
 from ..functions.predicates import violated
 from ..plans.silver import silver_sales_columns
 from ..schemas import BRONZE_DDL
-from ..settings import DEFAULT_AS_OF, ORDER_DATE_MAX_INT, ORDER_DATE_MIN_INT
+from ..settings import DEFAULT_AS_OF, ORDER_DATE_MAX_INT, ORDER_DATE_MIN_INT, ensure_checkpoint_dir
 from ..sources.csv import DATE_FORMAT, TIMESTAMP_FORMAT
 
 # Rules counted by the streaming job, in report order.
@@ -88,12 +89,22 @@ def read_clean_sales(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir)
 
 
-def rule_violations(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row (rule) per violated rule per line, orphans found against static masters."""
+def master_keys(products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct non-NULL product numbers and customer ids of the static masters.
+
+    Checkpointed once, so every micro-batch joins the same snapshot and reads
+    it cheaply instead of re-scanning and re-aggregating the masters.
+    """
+    ensure_checkpoint_dir(products.sparkSession)
     product_numbers = (
         products.select(C.product_number_of_key("prd_key").alias("__pn")).where(F.col("__pn").isNotNull()).distinct()
     )
     customer_ids = customers.select(F.col("cst_id").alias("__cid")).where(F.col("__cid").isNotNull()).distinct()
+    return product_numbers.checkpoint(eager=True), customer_ids.checkpoint(eager=True)
+
+
+def rule_violations(lines: DataFrame, product_numbers: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """One row (rule) per violated rule per line, orphans found against static master keys."""
     flagged = lines.join(product_numbers, F.col("sls_prd_key") == F.col("__pn"), "left").join(
         customer_ids, F.col("sls_cust_id") == F.col("__cid"), "left"
     )
@@ -123,7 +134,12 @@ def start_rule_counts(
 ) -> StreamingQuery:
     """Running violation counts per rule, kept in checkpointed streaming state."""
     lines = sales_line_stream(spark, source_dir, file_format, max_files_per_trigger)
-    counts = rule_violations(lines, products, customers).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+    product_numbers, customer_ids = master_keys(products, customers)
+    counts = (
+        rule_violations(lines, product_numbers, customer_ids)
+        .groupBy("rule")
+        .agg(F.count(F.lit(1)).alias("violations"))
+    )
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/epoch={epoch_id:020d}")
