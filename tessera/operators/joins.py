@@ -58,18 +58,31 @@ def find_hot_keys(sides: dict[str, tuple[DataFrame, str]], support: float) -> di
     """
     top = int(math.ceil(1.0 / support))
     tracked = min(1_000_000, max(10_000, 8 * top))
-    parts = [
-        df.select(
-            F.lit(name).alias("__side"), F.coalesce(F.col(col).cast("string"), F.lit(_NULL_TOKEN)).alias("__key")
+    # Sides reading the same DataFrame share one scan: one sketch per column.
+    groups: dict[int, list[str]] = {}
+    for name, (df, _) in sides.items():
+        groups.setdefault(id(df), []).append(name)
+    parts = []
+    for names in groups.values():
+        df = sides[names[0]][0]
+        keys = [
+            F.coalesce(F.col(sides[name][1]).cast("string"), F.lit(_NULL_TOKEN)).alias(f"__k{i}")
+            for i, name in enumerate(names)
+        ]
+        sketches = [F.expr(f"approx_top_k(__k{i}, {top}, {tracked})").alias(f"__t{i}") for i in range(len(names))]
+        summary = df.select(*keys).agg(F.count(F.lit(1)).alias("__n"), *sketches)
+        entries = [
+            F.struct(F.lit(name).alias("side"), F.col(f"__t{i}").alias("top")) for i, name in enumerate(names)
+        ]
+        parts.append(
+            summary.select("__n", F.explode(F.array(*entries)).alias("__e")).select(
+                F.col("__e.side").alias("__side"), "__n", F.col("__e.top").alias("__top")
+            )
         )
-        for name, (df, col) in sides.items()
-    ]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    summary = union.groupBy("__side").agg(
-        F.count(F.lit(1)).alias("__n"), F.expr(f"approx_top_k(__key, {top}, {tracked})").alias("__top")
-    )
+    summary = union
     found: dict[str, dict] = {name: {} for name in sides}
     for row in summary.collect():
         df, col = sides[row["__side"]]
