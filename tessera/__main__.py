@@ -18,6 +18,7 @@ The Spark session is taken from the environment (``spark-submit`` options,
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,10 @@ from .sources.warehouse import Warehouse
 def _query_names() -> list[str]:
     return sorted(
         name
-        for name in dir(queries)
-        if not name.startswith("_")
-        and callable(getattr(queries, name))
-        and getattr(getattr(queries, name), "__module__", "") == queries.__name__
+        for name, fn in vars(queries).items()
+        if inspect.isfunction(fn)
+        and not name.startswith("_")
+        and fn.__module__ == queries.__name__
         and name not in {"raw_tables", "silver_tables", "star_schema"}
     )
 

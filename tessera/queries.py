@@ -14,10 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import profile
+from .operators.checks import offending_rows
 from .plans import catalog, gold, loads, quality, reports, silver
 from .schemas import RAW_TABLES, SILVER_DDL, column_names
 from .settings import DEFAULT_AS_OF, MAX_TEXT_LENGTH, warehouse_root
-from .sources.warehouse import new_run_id
+from .sources.warehouse import Warehouse, new_run_id
 from .sources.raw import RawTables
 
 
@@ -127,8 +128,6 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def _raw_rule(spark: SparkSession, source_dir: str, table: str, rules, name: str) -> DataFrame:
-    from .operators.checks import offending_rows
-
     rule = next(r for r in rules if r.name == name)
     return offending_rows(_raw(spark, source_dir, table), rule)
 
@@ -256,8 +255,6 @@ def sales_measure_violations_bronze(spark: SparkSession, source_dir: str) -> Dat
 
 
 def _silver_rule(df: DataFrame, rules, name: str) -> DataFrame:
-    from .operators.checks import offending_rows
-
     return offending_rows(df, next(r for r in rules if r.name == name))
 
 
@@ -430,9 +427,7 @@ def column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads --------------------------------------------------------------------------
 
 
-def _warehouse(spark: SparkSession, root: str | None = None):
-    from .sources.warehouse import Warehouse
-
+def _warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     return Warehouse(spark, root or warehouse_root(spark))
 
 
