@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, language_id, packing, simhash
+from . import (
+    byte_model,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    main_text,
+    packing,
+    passages,
+    personal_data,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,3 +62,46 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan of padded training batches over all documents."""
     return packing.pack_by_length(_table(spark, source_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 or more words that a document shares with an earlier one."""
+    return passages.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page, without the template of its site."""
+    return main_text.extract_main_text(_table(spark, source_dir, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model score of every document; one fold in ten is held out of training."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 10) == 0
+    return byte_model.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the fixed patterns' spans, and all spans."""
+    found = personal_data.personal_data(_table(spark, source_dir, "documents"))
+    fixed = F.filter("found", lambda s: s["fixed"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [
+        F.size(F.filter(fixed, _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, judged after its quality: low quality is the first link of the chain."""
+    labels = _table(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    scored = toxicity.toxicity_scores(_table(spark, source_dir, "documents"), labels, ["low_quality", "toxic"])
+    return scored.select(
+        "doc_id", (F.col("toxic") >= 0.5).alias("is_toxic"), F.col("toxic").alias("toxic_score"), F.col("low_quality").alias("low_quality_score")
+    )
