@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from .words import WordHashes, saved, split_words, text_bytes, text_rows
 
-# Longest context in bytes, and most contexts kept of each length (the most frequent ones).
+# Longest context in bytes. A context is kept if it is at least this share of all bytes,
+# so at most 200,000 of each length are, and far fewer in natural text.
 ORDER = 5
-MAX_CONTEXTS = 40_000
-# Words whose counts every task holds; the others meet their counts in a join.
-FREQUENT_WORDS = 100_000
+CONTEXT_SHARE = 5e-6
+# Words that are at least this share of all words, so at most a million: every task holds
+# their counts. The others meet their counts in a join.
+FREQUENT_SHARE = 1e-6
 # Added to every word count of the baseline.
 SMOOTHING = 0.1
 
@@ -100,14 +102,15 @@ def context_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, order: int = ORDER, max_contexts: int = MAX_CONTEXTS) -> ByteTrie:
+def fit(docs: DataFrame, order: int = ORDER, context_share: float = CONTEXT_SHARE) -> ByteTrie:
     """Trie over all whole texts of ``docs``.
 
-    Every text is counted. Of each context length the ``max_contexts`` most frequent
-    contexts are kept, which bounds the trie that all tasks hold; a symbol after any
+    Every text is counted. Contexts that make up at least ``context_share`` of all
+    bytes are kept, which bounds the trie that all tasks hold; a symbol after any
     other context is predicted from the longest kept suffix.
     """
     counts = saved(context_counts(docs, order))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     levels = []
     for k in range(order + 1):
         gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
@@ -115,9 +118,8 @@ def fit(docs: DataFrame, order: int = ORDER, max_contexts: int = MAX_CONTEXTS) -
             F.sum("n").alias("n")
         )
         if k:
-            top = pairs.groupBy("context").agg(F.sum("n").alias("total"))
-            top = top.orderBy(F.desc("total"), "context").limit(max_contexts).select("context")
-            pairs = pairs.join(F.broadcast(top), "context")
+            common = pairs.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= context_share * total)
+            pairs = pairs.join(F.broadcast(common.select("context")), "context")
         table = pairs.toArrow()  # at most 256 symbols for each kept context
         levels.append(tuple(table.column(c).to_numpy() for c in ("context", "symbol", "n")))
     return build_trie(levels)
@@ -215,7 +217,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = total[0] + learnt, total[1] + (learnt > 0)
     base = np.log10(tokens + SMOOTHING * (distinct + 1))
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    top = vocabulary.where(F.col("n") >= FREQUENT_SHARE * tokens).toPandas().sort_values("word")
     frequent = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     end = np.log10(learnt + SMOOTHING), int(learnt > 0)
     shared = docs.sparkSession.sparkContext.broadcast((trie, frequent, end))

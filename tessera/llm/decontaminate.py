@@ -44,7 +44,7 @@ def benchmark_overlaps(
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored. An overlap is a stretch of at least ``min_words``
     aligned words in which every window of that length has a share of at least
-    ``similarity`` equal words. Returns ``doc_id``, ``item_id``, the first word of
+    ``similarity`` equal words, cut to its first and last equal word. Returns ``doc_id``, ``item_id``, the first word of
     the overlap in either text, its length ``n_words`` and its equal words
     ``n_equal``; documents without an overlap have no row. NULL and blank texts,
     and items of fewer than ``min_words`` words, overlap nothing. Either table may be
@@ -129,6 +129,7 @@ def search(words: np.ndarray, index: ItemIndex, min_words: int = MIN_WORDS, simi
         # Neighbouring good windows form one stretch.
         breaks = np.flatnonzero(np.diff(good) > 1)
         for s, e in zip(good[np.concatenate(([0], breaks + 1))], good[np.concatenate((breaks, [-1]))] + min_words, strict=True):
+            s, e = np.searchsorted(equal, equal[s], "right") - 1, np.searchsorted(equal, equal[e], "left")  # to equal words
             row = (item, a + int(s) + shift, a + int(s), int(e - s), int(equal[e] - equal[s]))
             if item not in best or row[3:] > best[item][3:]:
                 best[item] = row
