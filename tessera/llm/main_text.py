@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import skew_safe_join
 from .words import saved, text_rows
 
 # A subtree is part of a site's template if it recurs on this many distinct pages of the
@@ -161,7 +162,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     Every element subtree outside the article is hashed and counted over the distinct
     pages of its host (copies of one page count once, so repeated articles are no
     template). Subtrees over both limits are deleted from the host's pages. Their number
-    for each host is bounded by the subtrees of a page divided by ``min_share``.
+    for each host is bounded by the subtrees of a page divided by ``min_share``. Pages
+    of hosts with a large share of all pages are spread over several tasks.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     source = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
@@ -192,5 +194,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
 
-    joined = source.join(template, "host", "left").select("page_id", "url", "html", "template")
+    joined = skew_safe_join(source, template.withColumnRenamed("host", "site"), "host", "site", "left").select(
+        "page_id", "url", "html", "template"
+    )
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
