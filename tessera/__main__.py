@@ -22,6 +22,7 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from . import queries
 from .plans import loads
@@ -50,9 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     query = sub.add_parser("query", help="run one named query over raw Parquet tables")
     query.add_argument("name", choices=_query_names())
     query.add_argument("raw")
-    query.add_argument("--out")
+    query.add_argument("--out", help="write all rows to this folder; without it, the first 50 are shown")
     log = sub.add_parser("log", help="show the run log")
     log.add_argument("warehouse")
+    log.add_argument("--run", help="only this run")
+    log.add_argument("--rows", type=int, default=200, help="newest records to show")
+    log.add_argument("--out", help="write all records to this folder instead")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tessera-{args.command}").getOrCreate()
@@ -65,7 +69,12 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(50, truncate=False)
     else:
-        Warehouse(spark, args.warehouse).run_log().orderBy("finished_at").show(200, truncate=False)
+        rows = Warehouse(spark, args.warehouse).run_log().orderBy(F.desc("finished_at"))
+        rows = rows.where(F.col("run_id") == args.run) if args.run else rows
+        if args.out:
+            rows.write.mode("errorifexists").parquet(args.out)
+        else:
+            rows.show(args.rows, truncate=False)
     return 0
 
 

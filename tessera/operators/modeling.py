@@ -89,10 +89,8 @@ def lookup_surrogate_keys(
         sides[f"f{i}"] = (fact, fkey)
         sides[f"m{i}"] = (m, mkey)
     hot = find_hot_keys(sides, support)
-    columns = fact.columns
-    out = fact.withColumn(
-        "__line_salt", F.xxhash64(*[F.col(c) for c in columns], F.monotonically_increasing_id())
-    )
+    # The position alone: hashing the columns would read all of them from storage.
+    out = fact.withColumn("__line_salt", F.xxhash64(F.monotonically_increasing_id()))
     for i, (m, fkey, mkey) in enumerate(key_maps):
         out = skew_safe_join(
             out, m, fkey, mkey, "left", hot=HotKeys(hot[f"f{i}"], hot[f"m{i}"]), left_salt="__line_salt"

@@ -50,10 +50,14 @@ def load_silver(
     as_of: str = DEFAULT_AS_OF,
     raw: Mapping[str, DataFrame] | None = None,
     run_id: str | None = None,
+    bronze_run: str | None = None,
 ) -> list[TableWrite]:
-    """Clean the raw tables (the warehouse's current raw layer by default) into the silver layer."""
+    """Clean the raw tables into the silver layer.
+
+    They are those given, or the raw layer of ``bronze_run``, or else the warehouse's current one.
+    """
     run = run_id or new_run_id()
-    source = raw if raw is not None else warehouse.layer_tables("bronze", RAW_TABLES)
+    source = raw if raw is not None else warehouse.layer_tables("bronze", RAW_TABLES, bronze_run)
     builders = {
         t: (lambda t=t: conform_to_schema(silver.SILVER_PLANS[t](source[t], as_of), SILVER_DDL[t]))
         for t in silver.SILVER_PLANS
@@ -61,15 +65,18 @@ def load_silver(
     return warehouse.write_layer("silver", builders, run)
 
 
-def load_gold(spark: SparkSession, warehouse: Warehouse, run_id: str | None = None) -> list[TableWrite]:
+def load_gold(
+    spark: SparkSession, warehouse: Warehouse, run_id: str | None = None, silver_run: str | None = None
+) -> list[TableWrite]:
     """Publish both dimensions, then the fact built from the written dimensions.
 
     The fact's keys are looked up in the dimension rows just written under
     this run id, so all three tables agree; readers see them only after the
-    layer is committed.
+    layer is committed. Reads the cleaned tables of ``silver_run``, by default the
+    current ones.
     """
     run = run_id or new_run_id()
-    cleaned = warehouse.layer_tables("silver", RAW_TABLES)
+    cleaned = warehouse.layer_tables("silver", RAW_TABLES, silver_run)
     builders = {
         "dim_customer": lambda: conform_to_schema(
             gold.dim_customer(cleaned["crm_cust_info"], cleaned["erp_cust_az12"], cleaned["erp_loc_a101"]),
@@ -101,8 +108,8 @@ def load_warehouse(
     """
     run = new_run_id()
     written = load_bronze(spark, extract_dir, warehouse, run)
-    written += load_silver(spark, warehouse, as_of, run_id=run)
-    written += load_gold(spark, warehouse, run_id=run)
+    written += load_silver(spark, warehouse, as_of, run_id=run, bronze_run=run)
+    written += load_gold(spark, warehouse, run_id=run, silver_run=run)
     return spark.createDataFrame(
         [(w.layer, w.table_name, w.rows) for w in written], "layer string, table_name string, rows bigint"
     )

@@ -252,7 +252,7 @@ def late_arriving_orders(clean_sales: DataFrame, as_of: str = DEFAULT_AS_OF) ->
     plausible = F.col("sls_order_dt").between(F.lit(ORDER_DATE_MIN).cast("date"), F.lit(as_of).cast("date"))
     orders = (
         clean_sales.where(F.col("sls_ord_num").isNotNull() & plausible)
-        .groupBy(F.col("sls_ord_num").alias("order_number"))
+        .groupBy(F.trim("sls_ord_num").alias("order_number"))
         .agg(F.min("sls_order_dt").alias("order_date"))
     )
     ranked = running_max_before(orders, [F.col("order_number").asc()], "order_date", "latest_earlier_order_date")

@@ -151,10 +151,10 @@ SALES_MEASURE_VIOLATIONS_SILVER_SQL = (
 LATE_ARRIVING_ORDERS_SQL = f"""
 WITH {SILVER_CTES},
 orders AS (
-    SELECT sls_ord_num AS order_number, min(sls_order_dt) AS order_date
+    SELECT trim(sls_ord_num, ' ') AS order_number, min(sls_order_dt) AS order_date
     FROM silver_sales
     WHERE sls_ord_num IS NOT NULL AND sls_order_dt BETWEEN DATE '1990-01-01' AND DATE '2026-01-01'
-    GROUP BY sls_ord_num
+    GROUP BY trim(sls_ord_num, ' ')
 ),
 ranked AS (
     SELECT *, max(order_date) OVER (ORDER BY order_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -321,9 +321,15 @@ def gender_source_conflicts(spark: SparkSession, source_dir: str, as_of: str = D
 # Published-layer checks -----------------------------------------------------------
 
 
+def _customers(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
+    """Rows of the customer dimension without their keys, for checks that need no numbering."""
+    s = silver_tables(spark, source_dir, as_of)
+    return gold.integrate_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def dim_customer_gender_domain(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Gender values of the customer dimension with counts."""
-    return quality.dim_customer_gender_domain(dim_customer(spark, source_dir, as_of))
+    return quality.dim_customer_gender_domain(_customers(spark, source_dir, as_of))
 
 
 def star_integrity_orphans(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -333,12 +339,13 @@ def star_integrity_orphans(spark: SparkSession, source_dir: str, as_of: str = DE
 
 def product_join_fanout(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Product numbers held by several product dimension rows."""
-    return quality.product_join_fanout(dim_products(spark, source_dir, as_of))
+    s = silver_tables(spark, source_dir, as_of)
+    return quality.product_join_fanout(gold.current_products_with_category(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
 
 
 def customer_join_fanout(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer ids held by several customer dimension rows."""
-    return quality.customer_join_fanout(dim_customer(spark, source_dir, as_of))
+    return quality.customer_join_fanout(_customers(spark, source_dir, as_of))
 
 
 # Suites ---------------------------------------------------------------------------
@@ -420,8 +427,9 @@ def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns and types of every raw, cleaned and published table."""
-    return catalog.column_catalog(spark, raw_tables(spark, source_dir))
+    """Columns and types of every raw table as stored, and of every cleaned and published table."""
+    stored = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
+    return catalog.column_catalog(spark, stored)
 
 
 # Loads --------------------------------------------------------------------------

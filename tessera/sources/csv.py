@@ -8,6 +8,7 @@ quoted empty field and NULL as an empty unquoted field.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Written for NULL by nothing and read as NULL by nothing: with it, an empty
 # unquoted field still reads as NULL while a quoted empty field stays ''.
@@ -27,11 +28,11 @@ def csv_ingest(
 
     The header line is skipped and columns bind by position (header names and
     their case are ignored); padding is kept. With ``strict`` a value that
-    does not parse as its declared type fails the read (on the first action
-    that parses rows). ``multiline`` allows quoted line breaks but stops the
+    does not parse as its declared type fails every action on the result, also
+    one that needs no or other columns. ``multiline`` allows quoted line breaks but stops the
     file from being split across tasks, so it is opt-in.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
@@ -46,6 +47,8 @@ def csv_ingest(
         .option("multiLine", multiline)
         .csv(path)
     )
+    # Always true, but needs every column, so Spark parses them all.
+    return rows.where(F.bit_count(F.xxhash64(*rows.columns)) >= 0) if strict else rows
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

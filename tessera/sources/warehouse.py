@@ -3,12 +3,14 @@
 A failed overwrite of a Parquet table can leave it empty or partial, so a
 refresh never overwrites: every run writes each table to a new folder
 ``<root>/<layer>/<table>/run=<run_id>``. When all tables of a layer are
-written, one row is appended to the commit log ``<root>/_commits``; readers
+written, one record is added to the commit log ``<root>/_commits``; readers
 resolve a layer's tables through the latest committed run of that layer, so
 they switch to a new run only after the whole layer succeeded and a failed or
 stopped run leaves the previous tables in place. Every table write also
-appends a row to the run log ``<root>/_run_log`` (rows, seconds, status,
-error). The root must be shared storage on a cluster.
+adds a record to the run log ``<root>/_run_log`` (rows, seconds, status,
+error). Every record has a folder of its own, so loads that run at the same
+time never touch each other's files. The root must be shared storage on a
+cluster.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +79,7 @@ class Warehouse:
             observed.write.mode("errorifexists").parquet(self.table_path(layer, table, run_id))
             rows = int(observation.get["rows"])
         except Exception as exc:
-            self._log(run_id, layer, table, None, time.monotonic() - started, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+            self._log(run_id, layer, table, None, time.monotonic() - started, "failed", f"{type(exc).__name__}: {exc}")
             raise LoadFailed(f"writing {layer}.{table} failed: {exc}") from exc
         seconds = time.monotonic() - started
         self._log(run_id, layer, table, rows, seconds, "ok", None)
@@ -95,7 +98,7 @@ class Warehouse:
             except LoadFailed:
                 raise
             except Exception as exc:
-                self._log(run_id, layer, name, None, 0.0, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+                self._log(run_id, layer, name, None, 0.0, "failed", f"{type(exc).__name__}: {exc}")
                 raise LoadFailed(f"planning {layer}.{name} failed: {exc}") from exc
             written.append(self.write_table(df, layer, name, run_id))
         self.commit(layer, run_id, [w.table_name for w in written])
@@ -103,20 +106,28 @@ class Warehouse:
 
     def commit(self, layer: str, run_id: str, tables: list[str]) -> None:
         row = [(run_id, layer, tables, datetime.now(timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, COMMITS_DDL).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._add_record(self.commits_path, row, COMMITS_DDL)
 
     def _log(self, run_id, layer, table, rows, seconds, status, error) -> None:
         row = [(run_id, layer, table, rows, float(seconds), status, error, datetime.now(timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, RUN_LOG_DDL).coalesce(1).write.mode("append").parquet(self.run_log_path)
+        self._add_record(self.run_log_path, row, RUN_LOG_DDL)
+
+    def _add_record(self, log: str, row: list[tuple], ddl: str) -> None:
+        self.spark.createDataFrame(row, ddl).coalesce(1).write.parquet(f"{log}/{new_run_id()}")
+
+    def _records(self, log: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(log)
 
     # Reading -----------------------------------------------------------------
 
     def current_run(self, layer: str) -> str | None:
         """The latest committed run of a layer, or None before the first commit."""
         try:
-            commits = self.spark.read.schema(COMMITS_DDL).parquet(self.commits_path)
-        except Exception:
-            return None
+            commits = self._records(self.commits_path, COMMITS_DDL)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         row = (
             commits.where(F.col("layer") == layer)
             .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
@@ -138,7 +149,7 @@ class Warehouse:
         return {t: self.read(layer, t, run) for t in tables}
 
     def run_log(self) -> DataFrame:
-        return self.spark.read.schema(RUN_LOG_DDL).parquet(self.run_log_path)
+        return self._records(self.run_log_path, RUN_LOG_DDL)
 
     def publish_views(self, layer: str, tables, run_id: str | None = None) -> None:
         """Expose a layer's current tables as temporary views named ``<layer>_<table>``."""

@@ -15,6 +15,7 @@ epoch overwrites its own output and readers take the latest epoch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -154,13 +155,19 @@ def start_rule_counts(
 
 
 def read_rule_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Counts of the latest epoch, with every rule present (0 when never violated)."""
+    """Counts of the latest epoch, with every rule present (0 when never violated).
+
+    A folder in which no epoch has finished yet gives zeros; one that is missing or
+    cannot be read raises.
+    """
     rules = spark.createDataFrame([(r,) for r in STREAM_RULES], "rule string")
     try:
         epochs = spark.read.parquet(output_dir)
         latest = epochs.agg(F.max("epoch").alias("__e"))
         current = epochs.join(latest, F.col("epoch") == F.col("__e")).select("rule", "violations")
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         current = spark.createDataFrame([], "rule string, violations bigint")
     return rules.join(current, "rule", "left").select(
         "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")
