@@ -136,15 +136,17 @@ def null_future_dates(c: ColumnOrName, as_of: str) -> Column:
     return F.when(col.cast("timestamp_ntz") <= F.lit(as_of).cast("timestamp_ntz"), col)
 
 
-def repair_amount(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
+def repair_amount(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName, strict: bool = False) -> Column:
     """Rebuild a line amount from quantity and unit price when it is not credible.
 
     The amount becomes ``qty * |price|`` when it is NULL or not positive, or
     when both factors are known and it differs from their product; the product
-    is NULL when a factor is NULL. Reads raw values only.
+    is NULL when a factor is NULL or when it exceeds the integer range, which is an
+    error with ``strict``. Reads raw values only.
     """
     a, q, p = _col(amount), _col(qty), _col(price)
-    product = (q.cast("long") * F.abs(p.cast("long"))).cast("int")
+    exact = q.cast("long") * F.abs(p.cast("long"))
+    product = exact.cast("int") if strict else exact.try_cast("int")
     bad = a.isNull() | (a <= 0) | (q.isNotNull() & p.isNotNull() & (a.cast("long") != q.cast("long") * F.abs(p.cast("long"))))
     return F.when(bad, product).otherwise(a)
 

@@ -280,11 +280,15 @@ def orphan_rows(
 
     With ``null_aware`` the result follows SQL ``NOT IN``: a NULL parent key
     hides every orphan, and NULL child keys are reported only when the parent
-    is empty.
+    is empty. Two one-row reads of the parent settle these cases, so the parent is never
+    broadcast whole.
     """
     parent_keys = parent.select(F.col(parent_key).alias("__pk"))
     if null_aware:
-        return child.where(~F.col(child_key).isin(parent_keys.select("__pk")))
+        if parent_keys.isEmpty():
+            return child
+        if not parent_keys.where(F.col("__pk").isNull()).isEmpty():
+            return child.where(F.lit(False))
     return skew_safe_join(
         child.where(F.col(child_key).isNotNull()), parent_keys, child_key, "__pk", "left_anti"
     )

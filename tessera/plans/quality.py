@@ -44,6 +44,7 @@ from ..settings import (
     ORDER_DATE_MIN,
     ORDER_DATE_MIN_INT,
 )
+from .catalog import CATALOG_DDL, schema_rows
 
 RAW_SALES_COLUMNS = column_names(BRONZE_DDL["crm_sales_details"])
 RAW_CUSTOMER_COLUMNS = column_names(BRONZE_DDL["crm_cust_info"])
@@ -368,6 +369,14 @@ def _grouped_part(name: str, builder: Callable[[], DataFrame], rows: dict) -> Da
     return count_rows(builder(), name)
 
 
+def _orphan_part(name: str, lines: DataFrame, key: str, parent: DataFrame, parent_key, builder, rows: dict) -> DataFrame:
+    """Number of orphan lines, from line counts per key: only the key column is read and shuffled."""
+    rows[name] = builder
+    counts = orphan_counts(lines, F.col(key), "__key", parent.select(parent_key.alias("__parent")), "__parent")
+    total = F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+    return counts.agg(total.alias("violations")).select(F.lit(name).alias("rule"), "violations")
+
+
 def profile_bronze(raw, as_of: str = DEFAULT_AS_OF) -> QualityReport:
     """Every raw-layer rule with its violation count, plus the raw coded-value listing.
 
@@ -385,8 +394,14 @@ def profile_bronze(raw, as_of: str = DEFAULT_AS_OF) -> QualityReport:
         _grouped_part("product_category_orphans", lambda: product_category_orphans(prd, cat), rows),
         _row_rule_part(prd, raw_product_row_rules(), rows),
         _row_rule_part(sales, raw_sales_row_rules(), rows),
-        _grouped_part("sales_orphan_products", lambda: sales_orphan_products(sales, prd), rows),
-        _grouped_part("sales_orphan_customers", lambda: sales_orphan_customers(sales, cust), rows),
+        _orphan_part(
+            "sales_orphan_products", sales, "sls_prd_key", prd, C.product_number_of_key("prd_key"),
+            lambda: sales_orphan_products(sales, prd), rows,
+        ),
+        _orphan_part(
+            "sales_orphan_customers", sales, "sls_cust_id", cust, F.col("cst_id"),
+            lambda: sales_orphan_customers(sales, cust), rows,
+        ),
         _grouped_part("sales_date_sentinels", lambda: sales_date_sentinels(sales), rows),
         _row_rule_part(demo, demographics_row_rules("bronze", as_of), rows),
         _row_rule_part(loc, location_row_rules("bronze"), rows),
@@ -411,8 +426,14 @@ def validate_silver(silver: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) ->
         _grouped_part("product_category_orphans", lambda: product_category_orphans(prd, cat, key_is_raw=False), rows),
         _row_rule_part(prd, clean_product_row_rules(), rows),
         _row_rule_part(sales, clean_sales_row_rules(), rows),
-        _grouped_part("sales_orphan_products", lambda: sales_orphan_products(sales, prd, key_is_raw=False), rows),
-        _grouped_part("sales_orphan_customers", lambda: sales_orphan_customers(sales, cust), rows),
+        _orphan_part(
+            "sales_orphan_products", sales, "sls_prd_key", prd, F.col("prd_key"),
+            lambda: sales_orphan_products(sales, prd, key_is_raw=False), rows,
+        ),
+        _orphan_part(
+            "sales_orphan_customers", sales, "sls_cust_id", cust, F.col("cst_id"),
+            lambda: sales_orphan_customers(sales, cust), rows,
+        ),
         _row_rule_part(demo, demographics_row_rules("silver", as_of), rows),
         _row_rule_part(loc, location_row_rules("silver"), rows),
         _row_rule_part(cat, category_row_rules("silver"), rows),
@@ -420,8 +441,11 @@ def validate_silver(silver: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF) ->
     return QualityReport(with_passed(_union(parts)), coded_domains(silver), rows)
 
 
-def validate_gold(star, catalog_source=None) -> QualityReport:
-    """Gender labels, star integrity, dimension fan-out and surrogate-key density."""
+def validate_gold(star) -> QualityReport:
+    """Gender labels, star integrity, dimension fan-out and surrogate-key density.
+
+    The listing is the column catalog of the three tables.
+    """
     dim_c, dim_p, fact = star.dim_customer, star.dim_products, star.fact_sales
     rows: dict = {}
     gender_rule = RowRule("gender_domain", lambda: P.outside_domain("gender", GENDER_DOMAIN), [])
@@ -435,9 +459,6 @@ def validate_gold(star, catalog_source=None) -> QualityReport:
     ]
     rows["product_key_density"] = lambda: key_density_rows(dim_p, "product_key")
     rows["customer_key_density"] = lambda: key_density_rows(dim_c, "customer_key")
-    listing = None
-    if catalog_source is not None:
-        from .catalog import column_catalog
-
-        listing = column_catalog(dim_c.sparkSession, catalog_source, layers=("gold",))
+    columns = [row for table, df in star.as_dict().items() for row in schema_rows("gold", table, df.schema)]
+    listing = dim_c.sparkSession.createDataFrame(columns, CATALOG_DDL)
     return QualityReport(with_passed(_union(parts)), listing, rows)

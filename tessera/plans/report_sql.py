@@ -87,3 +87,41 @@ LOAD_GOLD_SQL = f"WITH {STAR_CTES} " + " UNION ALL ".join(
 )
 
 APPEND_LOAD_SALES_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver_sales UNION ALL SELECT * FROM silver_sales"
+
+PRODUCT_VERSIONS_ASOF_SQL = f"""
+WITH {SILVER_CTES}
+SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_cust_id AS customer_id,
+       s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price,
+       p.prd_id AS product_id, p.cat_id AS category_id, p.prd_nm AS product_name, p.prd_cost AS cost,
+       p.prd_line AS product_line, p.prd_start_dt AS start_date, p.prd_end_dt AS end_date
+FROM silver_sales s LEFT JOIN silver_products p
+  ON p.prd_key = s.sls_prd_key
+ AND s.sls_order_dt >= coalesce(p.prd_start_dt, s.sls_order_dt)
+ AND s.sls_order_dt <= coalesce(p.prd_end_dt, s.sls_order_dt)
+"""
+
+REPORT_PRODUCT_PROFIT_SQL = f"""
+WITH lines AS ({PRODUCT_VERSIONS_ASOF_SQL}),
+flagged AS (SELECT *, coalesce(sales_amount IS NOT NULL AND quantity IS NOT NULL AND cost > 0, false) AS costed FROM lines),
+sums AS (
+    SELECT category_id, product_number, count(*) AS lines, count(*) FILTER (costed) AS costed_lines,
+           CAST(sum(sales_amount) FILTER (costed) AS BIGINT) AS sales,
+           CAST(sum(CAST(quantity AS BIGINT) * cost) FILTER (costed) AS BIGINT) AS cost
+    FROM flagged GROUP BY category_id, product_number
+)
+SELECT *, sales - cost AS profit, CAST(sales - cost AS DOUBLE) / nullif(sales, 0) AS margin FROM sums
+"""
+
+REPORT_CUSTOMER_RETENTION_SQL = f"""
+WITH {SILVER_CTES},
+lines AS (
+    SELECT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, sls_sales,
+           CAST(date_trunc('month', min(sls_order_dt) OVER (PARTITION BY sls_cust_id)) AS DATE) AS cohort_month
+    FROM silver_sales WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT sls_cust_id) AS cohort_size FROM lines GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT sls_cust_id) AS customers, count(DISTINCT sls_cust_id) / cohort_size AS retention,
+       CAST(sum(sls_sales) AS BIGINT) AS sales
+FROM lines JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
+"""

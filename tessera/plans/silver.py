@@ -86,7 +86,7 @@ def silver_sales_columns(as_of: str = DEFAULT_AS_OF, strict: bool = False) -> li
         C.int_to_date("sls_order_dt", strict).alias("sls_order_dt"),
         C.int_to_date("sls_ship_dt", strict).alias("sls_ship_dt"),
         C.int_to_date("sls_due_dt", strict).alias("sls_due_dt"),
-        C.repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
+        C.repair_amount("sls_sales", "sls_quantity", "sls_price", strict).alias("sls_sales"),
         "sls_quantity",
         C.derive_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         C.stamp_load_time(as_of).alias("dwh_create_date"),

@@ -1,7 +1,8 @@
 """Named warehouse queries over a folder of raw extracts.
 
 Every function here takes ``(spark, source_dir)``, where ``source_dir`` holds
-the six raw tables as ``<table>.parquet``, and returns a lazy DataFrame. They
+the six raw tables as ``<table>.parquet``, and returns a DataFrame. Building one can
+run small jobs (hot keys, dense surrogate keys) before the result is asked for. They
 compose the layer plans: cleaned tables from raw, the star schema from the
 cleaned tables, checks and reports from either. The run time is fixed per
 call (``as_of``) so that results are reproducible.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import profile
 from .operators.checks import offending_rows
-from .plans import catalog, gold, loads, quality, reports, silver
+from .plans import catalog, gold, loads, quality, reports, silver, versions
 from .schemas import RAW_TABLES, SILVER_DDL, column_names
 from .settings import DEFAULT_AS_OF, MAX_TEXT_LENGTH, warehouse_root
 from .sources.warehouse import Warehouse, new_run_id
@@ -403,6 +404,22 @@ def approx_customers_per_product(spark: SparkSession, source_dir: str, as_of: st
     return reports.approx_customers_per_product(fact_sales(spark, source_dir, as_of))
 
 
+def product_versions_asof(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every sales line with the product version valid on its order date."""
+    s = silver_tables(spark, source_dir, as_of)
+    return versions.product_versions_asof(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def report_product_profit(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Profit and margin per product, each line charged the cost valid on its order date."""
+    return versions.report_product_profit(product_versions_asof(spark, source_dir, as_of))
+
+
+def report_customer_retention(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers of each first-order month who order again in later months, and their spending."""
+    return reports.report_customer_retention(silver_sales(spark, source_dir, as_of))
+
+
 # Profiles and catalog ---------------------------------------------------------------
 
 

@@ -27,6 +27,9 @@ WITH_SQL = {
     "report_sales_monthly": report_sql.REPORT_SALES_MONTHLY_SQL,
     "sales_by_category_year": report_sql.SALES_BY_CATEGORY_YEAR_SQL,
     "sales_by_country_year": report_sql.SALES_BY_COUNTRY_YEAR_SQL,
+    "product_versions_asof": report_sql.PRODUCT_VERSIONS_ASOF_SQL,
+    "report_product_profit": report_sql.REPORT_PRODUCT_PROFIT_SQL,
+    "report_customer_retention": report_sql.REPORT_CUSTOMER_RETENTION_SQL,
     "overlong_values": report_sql.OVERLONG_VALUES_SQL,
 }
 CHECKS = [

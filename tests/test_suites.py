@@ -34,8 +34,7 @@ def test_validate_silver_rows_by_rule_and_listing(spark, odd):
 
 
 def test_validate_gold_with_catalog_rows(spark, sf001):
-    raw = Q.raw_tables(spark, sf001)
-    report = quality.validate_gold(Q.star_schema(spark, sf001), catalog_source=raw)
+    report = quality.validate_gold(Q.star_schema(spark, sf001))
     summary = {rule: v for rule, (v, _) in _check_report(report).items()}
     assert len(summary) == 6
     assert summary["product_key_density"] == 0 and summary["customer_key_density"] == 0
