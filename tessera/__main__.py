@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from . import queries
 from .plans import loads
 from .settings import DEFAULT_AS_OF
+from .schemas import GOLD_TABLES
 from .sources.warehouse import Warehouse
 
 
@@ -57,11 +58,18 @@ def main(argv: list[str] | None = None) -> int:
     log.add_argument("--run", help="only this run")
     log.add_argument("--rows", type=int, default=200, help="newest records to show")
     log.add_argument("--out", help="write all records to this folder instead")
+    old = sub.add_parser("superseded", help="list stored table copies that readers no longer use")
+    old.add_argument("warehouse")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tessera-{args.command}").getOrCreate()
     if args.command == "refresh":
-        loads.load_warehouse(spark, args.extracts, Warehouse(spark, args.warehouse), args.as_of).show(truncate=False)
+        warehouse = Warehouse(spark, args.warehouse)
+        loads.load_warehouse(spark, args.extracts, warehouse, args.as_of).show(truncate=False)
+        warehouse.publish_names("gold", GOLD_TABLES)
+    elif args.command == "superseded":
+        rows = Warehouse(spark, args.warehouse).superseded_runs()
+        rows.orderBy("run", "layer", "table_name").show(rows.count(), truncate=False)
     elif args.command == "query":
         df = getattr(queries, args.name)(spark, args.raw)
         if args.out:

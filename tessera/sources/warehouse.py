@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_LOG_DDL = (
@@ -151,7 +151,63 @@ class Warehouse:
     def run_log(self) -> DataFrame:
         return self._records(self.run_log_path, RUN_LOG_DDL)
 
-    def publish_views(self, layer: str, tables, run_id: str | None = None) -> None:
-        """Expose a layer's current tables as temporary views named ``<layer>_<table>``."""
-        for name, df in self.layer_tables(layer, tables, run_id).items():
-            df.createOrReplaceTempView(f"{layer}_{name}")
+    def publish_names(self, layer: str, tables, database: str | None = None) -> None:
+        """Make a committed layer readable as ``<database>.<table>`` in every session of the catalog.
+
+        The names are views that look up the newest commit each time they are read. So one
+        commit moves all of them at once, and a refresh that fails leaves them as they were.
+        """
+        database = database or layer
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        newest = (
+            "SELECT max_by(run_id, struct(committed_at, run_id)) "
+            f"FROM parquet.`{self.commits_path}/*` WHERE layer = '{layer}'"
+        )
+        for name, df in self.layer_tables(layer, tables).items():
+            columns = ", ".join(f"`{c}`" for c in df.columns)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} "
+                f"FROM parquet.`{self.root}/{layer}/{name}` WHERE CAST(run AS STRING) = ({newest})"
+            )
+
+    def superseded_runs(self, idle_hours: float = 24) -> DataFrame:
+        """Stored table copies that readers no longer use: layer, table_name, run, rows, bytes, path.
+
+        ``run`` numbers the runs in order of start. A copy is in use while its run is the newest
+        committed one of the layer. Copies of a run that may still be going are left out: a run
+        is over once it committed the gold layer, logged a failure, or wrote nothing for
+        ``idle_hours``. Rows are NULL for a copy whose write never ended. Only lists; nothing is
+        changed or removed.
+        """
+        part = r"/([^/]+)/([^/]+)/run=([^/]+)/[^/]+$"
+        files = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load([f"{self.root}/{layer}" for layer in self._stored_layers()])
+            .select(
+                *[F.regexp_extract("path", part, i + 1).alias(c) for i, c in enumerate(("layer", "table_name", "run_id"))],
+                F.regexp_replace("path", "/[^/]+$", "").alias("path"), "length", "modificationTime",
+            )
+        )
+        copies = files.groupBy("layer", "table_name", "run_id", "path").agg(
+            F.sum("length").alias("bytes"), F.max("modificationTime").alias("written_at")
+        )
+        commits, log = self._records(self.commits_path, COMMITS_DDL), self.run_log()
+        newest = commits.groupBy("layer").agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("run_id"))
+        ended = commits.where("layer = 'gold'").select("run_id").union(log.where("status = 'failed'").select("run_id"))
+        idle = F.max("written_at") < F.current_timestamp() - F.make_dt_interval(hours=F.lit(int(idle_hours)))
+        # One row per run, so this window stays small.
+        runs = copies.groupBy("run_id").agg(idle.alias("idle")).withColumn(
+            "run", F.row_number().over(Window.orderBy("run_id"))
+        )
+        over = runs.join(ended.distinct().withColumn("ended", F.lit(True)), "run_id", "left").where("idle OR ended")
+        rows = log.where("status = 'ok'").groupBy("layer", "table_name", "run_id").agg(F.max("rows").alias("rows"))
+        return (
+            copies.join(newest, ["layer", "run_id"], "left_anti")
+            .join(over, "run_id")
+            .join(rows, ["layer", "table_name", "run_id"], "left")
+            .select("layer", "table_name", "run", "rows", "bytes", "path")
+        )
+
+    def _stored_layers(self) -> list[str]:
+        return [r.layer for r in self._records(self.run_log_path, RUN_LOG_DDL).where("status = 'ok'").select("layer").distinct().collect()]

@@ -74,3 +74,33 @@ def test_missing_stream_output_raises(spark, scratch_dir):
 def test_orders_padded_in_some_lines_count_once(spark, sf001):
     late = Q.late_arriving_orders(spark, sf001)
     assert late.where(F.col("order_number") != F.trim("order_number")).count() == 0
+
+
+def test_names_follow_the_newest_commit_in_every_session(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.write_layer("gold", {"a": lambda: spark.range(3), "b": lambda: spark.range(4)}, "run1")
+    wh.publish_names("gold", ["a", "b"], "published")
+
+    def seen():
+        return [spark.newSession().table(f"published.{t}").count() for t in ("a", "b")]
+
+    def fail():
+        raise ValueError("made up for the test")
+
+    assert seen() == [3, 4]
+    with pytest.raises(LoadFailed):
+        wh.write_layer("gold", {"a": lambda: spark.range(9), "b": fail}, "run2")
+    assert seen() == [3, 4]
+    wh.write_layer("gold", {"a": lambda: spark.range(5), "b": lambda: spark.range(6)}, "run3")
+    assert seen() == [5, 6]
+
+
+def test_superseded_copies_are_listed_and_running_ones_are_not(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    for run in ("run1", "run2"):
+        wh.write_layer("silver", {"s": lambda: spark.range(2)}, run)
+        wh.write_layer("gold", {"g": lambda: spark.range(3)}, run)
+    wh.write_table(spark.range(4), "silver", "s", "run3")  # still going
+    listed = wh.superseded_runs().collect()
+    assert sorted((r.layer, r.table_name, r.run, r.rows) for r in listed) == [("gold", "g", 1, 3), ("silver", "s", 1, 2)]
+    assert all(r.bytes > 0 and r.path.endswith("run=run1") for r in listed)
