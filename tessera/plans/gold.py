@@ -118,6 +118,7 @@ def fact_sales(
     customers_dim: DataFrame,
     product_attributes: tuple[str, ...] = (),
     customer_attributes: tuple[str, ...] = (),
+    line_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sales lines with natural keys swapped for surrogate keys (left joins).
 
@@ -129,6 +130,7 @@ def fact_sales(
     to carry along with the keys. Because a surrogate key identifies one
     dimension row, this equals joining the finished fact back to the
     dimension on the key, without a second shuffle of the fact.
+    ``line_attributes`` names further columns of ``sales`` to keep.
     """
     product_map = products_dim.select(
         F.col("product_number").alias("__product_number"), "product_key", *product_attributes
@@ -151,6 +153,7 @@ def fact_sales(
         F.col("sls_price").alias("price"),
         *product_attributes,
         *customer_attributes,
+        *line_attributes,
     )
 
 

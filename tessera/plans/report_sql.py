@@ -125,3 +125,20 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        CAST(sum(sls_sales) AS BIGINT) AS sales
 FROM lines JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
 """
+
+REPORT_PRODUCTS_TOGETHER_SQL = """
+WITH baskets AS (
+    SELECT DISTINCT trim(sls_ord_num, ' ') AS ord, sls_prd_key AS product
+    FROM crm_sales_details WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
+),
+sold AS (SELECT product, count(*) AS orders FROM baskets GROUP BY product),
+pairs AS (
+    SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_together
+    FROM baskets a JOIN baskets b ON a.ord = b.ord AND a.product < b.product
+    GROUP BY a.product, b.product
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT ord) FROM baskets)
+           / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b
+"""

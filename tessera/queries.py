@@ -420,6 +420,11 @@ def report_customer_retention(spark: SparkSession, source_dir: str, as_of: str =
     return reports.report_customer_retention(silver_sales(spark, source_dir, as_of))
 
 
+def report_products_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought in the same order: how often, and how much more than chance would give."""
+    return reports.report_products_together(raw_tables(spark, source_dir)["crm_sales_details"])
+
+
 # Profiles and catalog ---------------------------------------------------------------
 
 

@@ -36,6 +36,12 @@ BRONZE_DDL = {
     "erp_px_cat_g1v2": "id string, cat string, subcat string, maintenance string",
 }
 
+# Order lines sent after the full extract, each identified by order and line number.
+SALES_UPDATES_DDL = (
+    "sls_ord_num string, sls_line_num bigint, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, "
+    "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int, sls_sent_dt timestamp_ntz"
+)
+
 SILVER_DDL = {
     "crm_cust_info": BRONZE_DDL["crm_cust_info"] + ", dwh_create_date timestamp_ntz",
     "crm_prd_info": (

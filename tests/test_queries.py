@@ -30,6 +30,7 @@ WITH_SQL = {
     "product_versions_asof": report_sql.PRODUCT_VERSIONS_ASOF_SQL,
     "report_product_profit": report_sql.REPORT_PRODUCT_PROFIT_SQL,
     "report_customer_retention": report_sql.REPORT_CUSTOMER_RETENTION_SQL,
+    "report_products_together": report_sql.REPORT_PRODUCTS_TOGETHER_SQL,
     "overlong_values": report_sql.OVERLONG_VALUES_SQL,
 }
 CHECKS = [
