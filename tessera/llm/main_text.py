@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -74,11 +75,13 @@ def parse_page(page: str | None) -> tuple[list[tuple[int, str, bool, bool]], lis
     """Text pieces and element subtrees of a page.
 
     Pieces are ``(block, text, furniture, in article)`` in page order; pieces of one
-    block belong together. Subtrees are ``(hash, pieces)`` of all elements with text
-    outside the article; the hash covers names and text, so equal subtrees agree.
+    block belong together. Subtrees are ``(hash, pieces)`` of all elements with text;
+    the hash covers names and text, so equal subtrees agree. Inside the article, an
+    element within a line of text is none, so no sentence loses a word that is often marked up.
     """
     pieces: list[tuple[int, str, bool, bool]] = []
     subtrees: list[tuple[int, list[int]]] = []
+    inline: list[tuple[int, list[int]]] = []
     stack = [_Element("", False, False)]
     block = at = 0
     page = page or ""
@@ -93,8 +96,9 @@ def parse_page(page: str | None) -> tuple[list[tuple[int, str, bool, bool]], lis
     def close() -> None:
         done = stack.pop()
         digest = done.hash.intdigest()
-        if done.texts and not done.article:
-            subtrees.append((digest - (1 << 63), done.texts))
+        if done.texts and not done.skip:
+            kind = inline if done.article and done.name not in _BLOCKS else subtrees
+            kind.append((digest - (1 << 63), done.texts))
         stack[-1].hash.update(digest.to_bytes(8, "little"))
         stack[-1].texts += done.texts
 
@@ -130,6 +134,11 @@ def parse_page(page: str | None) -> tuple[list[tuple[int, str, bool, bool]], lis
     text(page[at:] if not page[at:].startswith("<") else "")
     while len(stack) > 1:
         close()
+    written = Counter(block for block, raw, *_ in pieces if raw.strip())
+    for digest, texts in inline:
+        own = Counter(pieces[i][0] for i in texts if pieces[i][1].strip())
+        if all(written[block] == n for block, n in own.items()):
+            subtrees.append((digest, texts))
     return pieces, subtrees
 
 
@@ -137,11 +146,11 @@ def main_text(page: str | None, template: set[int] = frozenset()) -> str:
     """Article text of a page: its blocks, each with single spaces, joined by an empty line.
 
     Page furniture and subtrees whose hash is in ``template`` are left out. Where a page
-    marks an article, only text inside it counts.
+    marks an article and text is left in it, only that counts.
     """
     pieces, subtrees = parse_page(page)
     deleted = {i for digest, texts in subtrees if digest in template for i in texts} if template else set()
-    marked = any(article and not skip and raw.strip() for _, raw, skip, article in pieces)
+    marked = any(article and not skip and i not in deleted and raw.strip() for i, (_, raw, skip, article) in enumerate(pieces))
     blocks: dict[int, list[str]] = {}
     for i, (block, raw, skip, article) in enumerate(pieces):
         if not skip and i not in deleted and (article or not marked):
@@ -159,7 +168,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     markup is read as browsers do: missing end tags are implied, stray ones ignored.
     An empty table gives no rows.
 
-    Every element subtree outside the article is hashed and counted over the distinct
+    Every element subtree, inside the article too, is hashed and counted over the distinct
     pages of its host (copies of one page count once, so repeated articles are no
     template). Subtrees over both limits are deleted from the host's pages. Their number
     for each host is bounded by the subtrees of a page divided by ``min_share``. Pages

@@ -22,6 +22,13 @@ def test_main_text_of_one_page(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_site_template_inside_main_is_deleted(spark):
+    page = "<main><div class='c7'><p>Prices are <b>not</b> final</p><a href='/'>Start</a></div><p>Story {} is <b>not</b> over</p></main>"
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(20)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} is not over" for i in range(20)}
+
+
 def test_site_template_is_deleted(spark):
     page = "<div><p>Welcome to our site</p></div><div><p>Story {} is told here</p><p>{}</p></div>"
     rows = [(i, f"https://a.example/{i}", page.format(i, "x" * i), "t") for i in range(20)]
