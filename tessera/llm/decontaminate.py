@@ -19,6 +19,9 @@ SEEDS = ("1111111", "110110101", "101100111", "11101011")
 # Shortest overlap that counts, in words, and the share of its words that must be equal.
 MIN_WORDS = 12
 SIMILARITY = 0.8
+# Shortest item searched for. Items under the shortest overlap count where they occur whole; the
+# first seed fits into each of them.
+MIN_ITEM_WORDS = len(SEEDS[0])
 # Words of evaluation items searched in one pass over the corpus (about 150 MB in each task).
 BLOCK_WORDS = 1_000_000
 
@@ -46,9 +49,10 @@ def benchmark_overlaps(
     aligned words in which every window of that length has a share of at least
     ``similarity`` equal words, cut to its first and last equal word. Returns ``doc_id``, ``item_id``, the first word of
     the overlap in either text, its length ``n_words`` and its equal words
-    ``n_equal``; documents without an overlap have no row. NULL and blank texts,
-    and items of fewer than ``min_words`` words, overlap nothing. Either table may be
-    empty.
+    ``n_equal``; documents without an overlap have no row. An item of fewer than
+    ``min_words`` words overlaps where a document has all of it, word for word. NULL and
+    blank texts, and items of fewer than ``MIN_ITEM_WORDS`` words, which any text may
+    hold by chance, overlap nothing. Either table may be empty.
 
     Items are indexed by hashes of their words at the positions each seed keeps.
     Every document position is looked up in that index and each hit is verified
@@ -64,7 +68,7 @@ def benchmark_overlaps(
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = chosen.select("item_id", text_bytes("text").alias("content")).collect()
-        index = build_index([(r["item_id"], bytes(r["content"])) for r in rows], min_words)
+        index = build_index([(r["item_id"], bytes(r["content"])) for r in rows])
         shared = docs.sparkSession.sparkContext.broadcast(index)
         found.append(source.mapInArrow(_searcher(shared, min_words, similarity, schema), schema))
     if blocks == 1:
@@ -73,10 +77,10 @@ def benchmark_overlaps(
     return reduce(DataFrame.unionByName, found)
 
 
-def build_index(items: list[tuple], min_words: int = MIN_WORDS) -> ItemIndex:
-    """Index of ``(item_id, text)`` pairs; items shorter than ``min_words`` are left out."""
+def build_index(items: list[tuple]) -> ItemIndex:
+    """Index of ``(item_id, text)`` pairs; items shorter than ``MIN_ITEM_WORDS`` are left out."""
     memo = WordHashes()
-    kept = [(i, h) for i, t in items if len(h := memo.of(split_words(t))) >= min_words]
+    kept = [(i, h) for i, t in items if len(h := memo.of(split_words(t))) >= MIN_ITEM_WORDS]
     words = np.concatenate([h for _, h in kept]) if kept else np.zeros(0, np.uint64)
     starts = np.cumsum([0] + [len(h) for _, h in kept])
     seeds = []
@@ -120,15 +124,16 @@ def search(words: np.ndarray, index: ItemIndex, min_words: int = MIN_WORDS, simi
     for item, shift in sorted(diagonals):
         own_item = index.words[index.starts[item] : index.starts[item + 1]]
         a, b = max(0, -shift), min(len(own_item), len(words) - shift)
-        if b - a < min_words:
+        size, least = (min_words, similarity * min_words) if len(own_item) >= min_words else (len(own_item), len(own_item))
+        if b - a < size:
             continue
         equal = np.concatenate(([0], np.cumsum(words[a + shift : b + shift] == own_item[a:b])))
-        good = np.flatnonzero(equal[min_words:] - equal[:-min_words] >= similarity * min_words)
+        good = np.flatnonzero(equal[size:] - equal[:-size] >= least)
         if not len(good):
             continue
         # Neighbouring good windows form one stretch.
         breaks = np.flatnonzero(np.diff(good) > 1)
-        for s, e in zip(good[np.concatenate(([0], breaks + 1))], good[np.concatenate((breaks, [-1]))] + min_words, strict=True):
+        for s, e in zip(good[np.concatenate(([0], breaks + 1))], good[np.concatenate((breaks, [-1]))] + size, strict=True):
             s, e = np.searchsorted(equal, equal[s], "right") - 1, np.searchsorted(equal, equal[e], "left")  # to equal words
             row = (item, a + int(s) + shift, a + int(s), int(e - s), int(equal[e] - equal[s]))
             if item not in best or row[3:] > best[item][3:]:
@@ -143,7 +148,7 @@ def _searcher(shared, min_words: int, similarity: float, schema: str):
             rows = []
             for doc, content in text_rows(batch, "doc_id", "content"):
                 words = memo.of(split_words(content))
-                if len(words) >= min_words:
+                if len(words) >= MIN_ITEM_WORDS:
                     rows += [(doc, index.ids[r[0]], *r[1:]) for r in search(words, index, min_words, similarity)]
             if rows:
                 names = ["doc_id", "item_id", "doc_start", "item_start", "n_words", "n_equal"]

@@ -60,6 +60,16 @@ def test_benchmark_overlaps(spark):
     assert decontaminate.benchmark_overlaps(d.limit(0), b).collect() == []
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    rng = random.Random(13)
+    items = [made_up(rng, n) for n in (7, 11, 6)]
+    docs = [items[0], made_up(rng, 20) + items[1] + made_up(rng, 3), items[1][:10] + made_up(rng, 5), items[2] + made_up(rng, 9)]
+    d = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    b = spark.createDataFrame([(10 + i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.benchmark_overlaps(d, b).collect())
+    assert found == [(0, 10, 0, 0, 7, 7), (1, 11, 20, 0, 11, 11)]
+
+
 def test_lengths_minimise_padding():
     rng = random.Random(8)
     histogram = {n: rng.randint(1, 50) for n in rng.sample(range(1, 60), 9)}
