@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .words import split_words, text_bytes, text_rows
 
-# Labelled documents to learn from: at most this many with, and without, any category.
+# Labelled documents to learn from: at most this many of each category, and without any.
 SAMPLE_PER_SIDE = 2500
 FOLDS = 4
 # Features with a weight in one model.
@@ -113,11 +114,15 @@ def predict(chain: Chain, found: np.ndarray) -> list[float]:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[tuple]:
-    """Features and labels of documents chosen by a hash of their id, at most ``SAMPLE_PER_SIDE`` a side."""
+    """Features and labels of documents chosen by a hash of their id, at most ``SAMPLE_PER_SIDE`` a side.
+
+    Every category is drawn on its own, so a frequent one does not crowd out a rare one.
+    """
     known = labels.dropna(subset=categories).select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories])
     marked = known.withColumn("any", F.greatest(*categories, F.lit(0)) > 0)
-    sides = [marked.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_SIDE) for side in ("any", "not any")]
-    chosen = F.broadcast(sides[0].unionByName(sides[1]))
+    sides = [*[F.col(c) > 0 for c in categories], ~F.col("any")]
+    drawn = [marked.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_SIDE) for side in sides]
+    chosen = F.broadcast(reduce(DataFrame.unionByName, drawn).distinct())
     joined = docs.select("doc_id", text_bytes("text").alias("content")).join(chosen, "doc_id")
 
     def read(batches):

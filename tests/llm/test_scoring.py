@@ -121,6 +121,15 @@ def test_toxicity_of_unseen_documents(spark):
     assert len(none) == 802 and max(r.rude for r in none) < 0.01
 
 
+def test_rare_categories_are_all_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_SIDE", 20)
+    docs = spark.createDataFrame([(i, f"word{i}") for i in range(600)], "doc_id long, text string")
+    labels = [(i, int(i < 400), int(395 <= i < 410)) for i in range(600)]
+    sample = toxicity.training_sample(docs, spark.createDataFrame(labels, "doc_id long, rude int, severe int"), ["rude", "severe"])
+    assert sum(severe for _, (_, severe) in sample) == 15
+    assert sum(not any(marks) for _, marks in sample) == 20 and len(sample) <= 60
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
