@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import pytest
 
@@ -22,6 +23,46 @@ def test_main_text_of_one_page(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<body class='no-sidebar'><main class=has-sidebar>a</main>", "a"), ("<div class=sidebar><article>a</article></div>", "a"),
+    ("<div class='banner'><main><nav>n</nav>a<div class='site-footer'>f</div></main></div><p>b", "a"),
+    ("<form><main>a</main></form>", "a"), ("<main role=complementary>a</main>", "a"), ("<p class='ad'>a</p><p class='ad-hoc'>b</p>", "b"),
+    ("<p>See <a class='related' href=x>this story</a> too</p><div><a class=related>teaser</a></div>", "See this story too"),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>", "So x=2 holds"),
+    ("<p title=it's>Hello, it's me</p>", "Hello, it's me"), ("<p>a</p><p title=\"x>b</p>", "a\n\nb"),
+    ("<article>a</article><div class=comments><article class=comment>c</article></div>", "a"),
+    ("<!--><p>a</p><!-- b -->", "a"), ("<p data-x='class=\"ad\"'>a</p>", "a"), ("<p>a</p><a href='", "a"),
+])
+def test_furniture_names_count_as_a_whole(page, text):
+    assert main_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", [
+    "<a title=\"", "<a title='x>", "<a =\">\" ", "<a", "</i>", "<b>", "<!--", "<!", "<script>", "<a b= ", "<p>", "<main class=ad>", "<span class=ad>x", "<br>",
+])
+def test_broken_markup_is_read_in_linear_time(piece):
+    began = time.process_time()
+    main_text.main_text("<p>a</p>" + piece * 40_000)
+    assert time.process_time() - began < 10
+
+
+def test_recurring_parts_of_articles_stay(spark):
+    recipe = (
+        "<{0}><h1>Dish {1}</h1><div><h2>Ingredients</h2><ul><li>salt<li>{1} eggs</ul></div><table><tr><td>Time<td>{1} minutes</table>"
+        "<h2>Method</h2><p>Mix well.</p><p>Step {1}</p><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul></{0}>"
+    )
+    schema = "page_id long, url string, html string, text string, host string"  # two names clash with columns made on the way
+    for tag in ("article", "main"):
+        rows = [(i, f"https://{tag}.example/{i}", recipe.format(tag, i), "t", "h") for i in range(20)] * 2
+        found = main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+        assert len(found) == 40
+        for r in found:
+            i = r.page_id
+            blocks = [f"Dish {i}", "Ingredients", "salt", f"{i} eggs", f"Time {i} minutes", "Method", "Mix well.", f"Step {i}"]
+            assert " ".join(r.text.split()) == " ".join(blocks)
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_site_template_inside_main_is_deleted(spark):
     page = "<main><div class='c7'><p>Prices are <b>not</b> final</p><a href='/'>Start</a></div><p>Story {} is <b>not</b> over</p></main>"
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(20)]
