@@ -62,6 +62,33 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def unique_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Documents under ids that are neither NULL nor repeated, and the ``(doc_id, own_id)`` they stand for.
+
+    Most tables have such ids already, which one aggregation of the ids shows; they are
+    returned as they are, without a table of own ids. Otherwise every row gets a number, in
+    order of its own id (rows without one last), and the numbered rows are saved.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if ids.where("n > 1 or doc_id is null").isEmpty():
+        return docs, None
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = saved(rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("own_id"), "text"))
+    named = numbered.withColumnRenamed("row", "doc_id")
+    return named.select("doc_id", "text"), named.select("doc_id", "own_id")
+
+
+def own_ids(result: DataFrame, names: DataFrame | None, *columns: str) -> DataFrame:
+    """A result with the documents' own ids instead of the numbers that ``unique_ids`` gave them."""
+    if names is None:
+        return result
+    kept = result.columns
+    for column in columns:
+        result = result.join(names.toDF(column, "own_id"), column).drop(column).withColumnRenamed("own_id", column)
+    return result.select(*kept)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The DataFrame written to the session's shared checkpoint folder and read back.
 
