@@ -67,16 +67,15 @@ def unique_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     Most tables have such ids already, which one aggregation of the ids shows; they are
     returned as they are, without a table of own ids. Otherwise every row gets a number, in
-    order of its own id (rows without one last), and the numbered rows are saved.
+    order of its own id (rows without one last), and the numbered rows are saved with all their columns.
     """
     ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     if ids.where("n > 1 or doc_id is null").isEmpty():
         return docs, None
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = saved(rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("own_id"), "text"))
-    named = numbered.withColumnRenamed("row", "doc_id")
-    return named.select("doc_id", "text"), named.select("doc_id", "own_id")
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumnRenamed("doc_id", "own_id")
+    numbered = saved(rows.withColumn("doc_id", F.monotonically_increasing_id()))
+    return numbered.drop("own_id"), numbered.select("doc_id", "own_id")
 
 
 def own_ids(result: DataFrame, names: DataFrame | None, *columns: str) -> DataFrame:

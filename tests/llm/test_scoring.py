@@ -100,6 +100,61 @@ def test_byte_probabilities_sum_to_one():
         assert 10 ** cost.reshape(-1, trie.width)[:-1].astype(float) @ weight == pytest.approx(1, abs=1e-5)
 
 
+def plain_score(text, texts, order, share):
+    """Log10 probability of a text, from the counts of all contexts of the learnt texts."""
+    spelled = lambda t: bytes(order) + b" ".join((t or "").lower().encode().split()) + b"\0"
+    counts = [{} for _ in range(order + 1)]
+    for data in map(spelled, texts):
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                counts[k].setdefault(data[i - k : i], Counter())[data[i]] += 1
+    total = counts[0][b""].total()
+    least = [0, *[max(2, share * total)] * (order - 1), 2]
+
+    def chance(context, symbol):
+        seen = counts[len(context)].get(context, Counter())
+        shorter = (lambda s: chance(context[1:], s)) if context else lambda s: 1 / 256
+        if seen.total() < least[len(context)]:
+            return shorter(symbol)
+        if symbol in seen:
+            return (seen[symbol] - 0.5) / seen.total()
+        return len(seen) / (2 * seen.total()) * shorter(symbol) / (1 - sum(map(shorter, seen)))
+
+    data = spelled(text)
+    return sum(math.log10(chance(data[i - order : i], data[i])) for i in range(order, len(data)))
+
+
+@pytest.mark.parametrize(("share", "listed"), [(0, 0), (0.01, 0), (0.01, 0.003), (0.01, 1)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, share, listed):
+    monkeypatch.setattr(byte_model, "LISTED_SHARE", listed)
+    monkeypatch.setattr(byte_model.fit, "__defaults__", (byte_model.ORDER, share))
+    rng = random.Random(17)
+    texts = [sentence(rng, rng.choice(["north", "south"]), rng.randint(0, 25)) for _ in range(30)] + [None, "", "unlike ANY other: 漢字"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = byte_model.score_texts(docs, F.col("doc_id") < 20).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.score == pytest.approx(plain_score(texts[r.doc_id], texts[:20], byte_model.ORDER, share), rel=1e-5)
+
+
+def test_a_more_varied_corpus_keeps_more_contexts(spark):
+    rng = random.Random(18)
+    kept = []
+    for n in (2_000, 20_000):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+        docs = spark.createDataFrame([(i, " ".join(words[i::50] * 2)) for i in range(50)], "doc_id long, text string")
+        trie, rare = byte_model.fit(docs)
+        kept.append(rare.where("gram & 255 = 255").count() + len(trie.cost[-1]) // trie.width)
+    assert kept[1] > 5 * kept[0]
+
+
+def test_likelihoods_under_missing_and_repeated_ids(spark):
+    texts = ["ka ski ja", "ka ski ja", "lo tir", "ka", None]
+    docs = spark.createDataFrame(list(zip([5, 5, 5, None, None], texts, strict=True)), "doc_id long, text string")
+    rows = byte_model.score_texts(docs, F.lit(True)).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known) for r in rows) == [("5", 3, 3), ("5", 4, 4), ("5", 4, 4), ("None", 1, 1), ("None", 2, 2)]
+
+
 def test_toxicity_of_unseen_documents(spark):
     rng = random.Random(2)
     rows, labels = [], []
