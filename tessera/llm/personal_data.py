@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .words import saved
+from .words import own_ids, saved, unique_ids
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -62,8 +62,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and then kind; offsets count code points, the end is exclusive. Spans of the
     fixed patterns (``fixed``) always stay. Looser spellings are added where the
     trained classifier gives them ``ACCEPT`` or more and no fixed span overlaps. NULL,
-    blank and clean texts have an empty array; an empty table gives no rows.
+    blank and clean texts have an empty array; an empty table gives no rows. Rows
+    without an id or with a repeated one have the spans of their own text.
     """
+    docs, names = unique_ids(docs.select("doc_id", "text"))
     spans = saved(candidate_spans(docs))
     scored = spans.withColumn("probability", span_probability(spans))
     kind = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
@@ -75,9 +77,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
     free = lambda s: ~F.exists("sure", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     found = F.filter("all", lambda s: s["fixed"] | free(s))
-    return docs.select("doc_id").join(by_doc.select("doc_id", found.alias("found")), "doc_id", "left").select(
+    result = docs.select("doc_id").join(by_doc.select("doc_id", found.alias("found")), "doc_id", "left").select(
         "doc_id", F.coalesce("found", F.array().cast(by_doc.select("all").schema[0].dataType)).alias("found")
     )
+    return own_ids(result, names, "doc_id")
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:

@@ -162,3 +162,16 @@ def test_pipeline_stages(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, source).collect() == []
+
+
+def test_pipeline_under_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(14)
+    text, leak, *other = (" ".join(made_up(rng, 40)) for _ in range(6))
+    source = str(tmp_path)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{source}/benchmark.parquet")
+    rows = [(5, text), (5, text), (5, other[0]), (None, other[1]), (None, other[2]), (None, text), (7, other[3]), (7, leak), (None, leak)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, own_id long")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, source)
+    kept = sorted((str(r.doc_id), r.text) for r in docs.collect())
+    assert kept == sorted([("5", text), ("5", other[0]), ("None", other[1]), ("None", other[2]), ("7", other[3])])

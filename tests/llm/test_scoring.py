@@ -238,3 +238,11 @@ def test_votes_add_spans_the_patterns_miss(spark):
 ])
 def test_empty_table(labelled, score):
     assert score(labelled.limit(0)).collect() == []
+
+
+def test_personal_data_under_missing_and_repeated_ids(spark):
+    texts = ["write to made.up@example.org", "call +49 30 1234567 x", "made.up@example.org", "nothing"]  # made-up contacts
+    docs = spark.createDataFrame(list(zip([5, 5, None, None], texts, strict=True)), "doc_id long, text string")
+    rows = personal_data.personal_data(docs).collect()
+    found = sorted((str(r.doc_id), [(s.kind, s.start) for s in r.found if s.fixed]) for r in rows)
+    assert found == [("5", [("email", 9)]), ("5", [("phone", 5)]), ("None", []), ("None", [("email", 0)])]
