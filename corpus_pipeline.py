@@ -9,11 +9,13 @@ writing every step's result to the session's shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, exact_dedup, language_id, packing, simhash
+from tessera.llm.words import unique_ids
 from tessera.settings import ensure_checkpoint_dir
 
 # Documents whose best language gets less than this mean probability are rejected.
@@ -34,23 +36,29 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
     return judged.where(confident).select("row.*")
 
 
+def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
+    """Documents whose id ``choose`` returns (or does not, with an anti join).
+
+    Documents without an id or with a repeated one are judged row by row, under numbers of their own.
+    """
+    rows, _ = unique_ids(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    return rows.join(choose(rows).select("doc_id").distinct(), "doc_id", how).select("row.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every text; a row repeated under one id stays once."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the document with the smallest id of every text; of repeated rows one stays."""
+    return _chosen(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return _chosen(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain a passage of an evaluation item."""
     items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    leaks = decontaminate.benchmark_overlaps(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return _chosen(docs, lambda rows: decontaminate.benchmark_overlaps(rows, items), "left_anti")
 
 
 def plan_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
