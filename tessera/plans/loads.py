@@ -51,15 +51,18 @@ def load_silver(
     raw: Mapping[str, DataFrame] | None = None,
     run_id: str | None = None,
     bronze_run: str | None = None,
+    max_length: int | None = None,
 ) -> list[TableWrite]:
     """Clean the raw tables into the silver layer.
 
     They are those given, or the raw layer of ``bronze_run``, or else the warehouse's current one.
+    With ``max_length``, one cleaned text of more characters rejects the whole load: the
+    error and the run log name its table and column, and the previous tables stay.
     """
     run = run_id or new_run_id()
     source = raw if raw is not None else warehouse.layer_tables("bronze", RAW_TABLES, bronze_run)
     builders = {
-        t: (lambda t=t: conform_to_schema(silver.SILVER_PLANS[t](source[t], as_of), SILVER_DDL[t]))
+        t: (lambda t=t: conform_to_schema(silver.SILVER_PLANS[t](source[t], as_of), SILVER_DDL[t], max_length))
         for t in silver.SILVER_PLANS
     }
     return warehouse.write_layer("silver", builders, run)

@@ -38,7 +38,12 @@ def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
     )
     latest = latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], order)
-    return latest.select(
+    return clean_customers(latest).withColumn("dwh_create_date", C.stamp_load_time(as_of))
+
+
+def clean_customers(records: DataFrame) -> DataFrame:
+    """Customer records with trimmed names and decoded marital status and gender."""
+    return records.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -46,7 +51,6 @@ def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         C.decode_values("cst_marital_status", MARITAL_STATUS_LABELS).alias("cst_marital_status"),
         C.decode_values("cst_gndr", GENDER_LABELS).alias("cst_gndr"),
         "cst_create_date",
-        C.stamp_load_time(as_of).alias("dwh_create_date"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import profile
 from .operators.checks import offending_rows
-from .plans import catalog, gold, loads, quality, reports, silver, versions
+from .plans import behaviour, catalog, discovery, gold, loads, quality, reports, silver, versions
 from .schemas import RAW_TABLES, SILVER_DDL, column_names
 from .settings import DEFAULT_AS_OF, MAX_TEXT_LENGTH, warehouse_root
 from .sources.warehouse import Warehouse, new_run_id
@@ -448,6 +448,36 @@ def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def _cleaned_values(spark: SparkSession, source_dir: str, as_of: str) -> dict[str, DataFrame]:
+    """The six cleaned tables without their load stamp."""
+    return {name: df.drop("dwh_create_date") for name, df in silver_tables(spark, source_dir, as_of).items()}
+
+
+def foreign_key_candidates(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of cleaned columns that can be joined, with the rows that would find no partner."""
+    return discovery.foreign_key_candidates(_cleaned_values(spark, source_dir, as_of))
+
+
+def column_dependencies(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Smallest sets of columns that determine another column of their cleaned table, with the exceptions."""
+    return discovery.column_dependencies(spark, _cleaned_values(spark, source_dir, as_of))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state a customer's CRM record went through, with its validity dates."""
+    return behaviour.customer_history(raw_tables(spark, source_dir)["crm_cust_info"])
+
+
+def reorder_survival(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How long customers take to order again, counting those who have not yet done so."""
+    return behaviour.reorder_survival(silver_sales(spark, source_dir, as_of), as_of[:10])
+
+
+def measure_drift(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly distributions of amount, quantity and price, and how far each moved."""
+    return behaviour.measure_drift(silver_sales(spark, source_dir, as_of))
+
+
 def column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of every raw table as stored, and of every cleaned and published table."""
     stored = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in RAW_TABLES}
@@ -472,7 +502,7 @@ def load_gold(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
     wh = _warehouse(spark, root)
     run = new_run_id()
     loads.load_silver(spark, wh, as_of, raw=raw_tables(spark, source_dir), run_id=run)
-    return loads.layer_counts(spark, loads.load_gold(spark, wh, run_id=run))
+    return loads.layer_counts(spark, loads.load_gold(spark, wh, run_id=run, silver_run=run))
 
 
 def load_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
@@ -480,7 +510,7 @@ def load_run_log(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_O
     wh = _warehouse(spark, root)
     run = new_run_id()
     loads.load_silver(spark, wh, as_of, raw=raw_tables(spark, source_dir), run_id=run)
-    loads.load_gold(spark, wh, run_id=run)
+    loads.load_gold(spark, wh, run_id=run, silver_run=run)
     return loads.run_log_of(wh)
 
 
