@@ -25,9 +25,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from . import queries
-from .plans import loads
+from .plans import loads, updates
 from .settings import DEFAULT_AS_OF
-from .schemas import GOLD_TABLES
 from .sources.warehouse import Warehouse
 
 
@@ -66,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         warehouse = Warehouse(spark, args.warehouse)
         loads.load_warehouse(spark, args.extracts, warehouse, args.as_of).show(truncate=False)
-        warehouse.publish_names("gold", GOLD_TABLES)
+        updates.publish_gold_names(warehouse)
     elif args.command == "superseded":
         rows = Warehouse(spark, args.warehouse).superseded_runs()
         rows.orderBy("run", "layer", "table_name").show(rows.count(), truncate=False)

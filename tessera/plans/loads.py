@@ -18,7 +18,7 @@ from ..schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SILVER_DDL
 from ..settings import DEFAULT_AS_OF
 from ..sources.csv import csv_ingest
 from ..sources.warehouse import TableWrite, Warehouse, new_run_id
-from . import gold, silver
+from . import gold, silver, updates
 
 COUNTS_DDL = "table_name string, rows bigint"
 
@@ -76,7 +76,7 @@ def load_gold(
     The fact's keys are looked up in the dimension rows just written under
     this run id, so all three tables agree; readers see them only after the
     layer is committed. Reads the cleaned tables of ``silver_run``, by default the
-    current ones.
+    current ones. Order lines applied to the previous fact stay part of the new one.
     """
     run = run_id or new_run_id()
     cleaned = warehouse.layer_tables("silver", RAW_TABLES, silver_run)
@@ -97,7 +97,7 @@ def load_gold(
             GOLD_DDL["fact_sales"],
         ),
     }
-    return warehouse.write_layer("gold", builders, run)
+    return warehouse.write_layer("gold", builders, run, before_commit=lambda: updates.carry_over(warehouse, run))
 
 
 def load_warehouse(

@@ -85,11 +85,14 @@ class Warehouse:
         self._log(run_id, layer, table, rows, seconds, "ok", None)
         return TableWrite(layer, table, rows, seconds)
 
-    def write_layer(self, layer: str, tables: dict[str, callable], run_id: str) -> list[TableWrite]:
+    def write_layer(
+        self, layer: str, tables: dict[str, callable], run_id: str, before_commit: callable | None = None
+    ) -> list[TableWrite]:
         """Write every table of a layer, then commit the layer; raise on the first failure.
 
         ``tables`` maps names to functions building the DataFrames, so a table
-        is planned only after the previous one was written.
+        is planned only after the previous one was written. ``before_commit`` is called
+        between the last write and the commit.
         """
         written = []
         for name, build in tables.items():
@@ -101,6 +104,8 @@ class Warehouse:
                 self._log(run_id, layer, name, None, 0.0, "failed", f"{type(exc).__name__}: {exc}")
                 raise LoadFailed(f"planning {layer}.{name} failed: {exc}") from exc
             written.append(self.write_table(df, layer, name, run_id))
+        if before_commit:
+            before_commit()
         self.commit(layer, run_id, [w.table_name for w in written])
         return written
 
@@ -151,24 +156,30 @@ class Warehouse:
     def run_log(self) -> DataFrame:
         return self._records(self.run_log_path, RUN_LOG_DDL)
 
-    def publish_names(self, layer: str, tables, database: str | None = None) -> None:
+    def publish_names(self, layer: str, tables, database: str | None = None, additions: dict[str, str] | None = None) -> None:
         """Make a committed layer readable as ``<database>.<table>`` in every session of the catalog.
 
         The names are views that look up the newest commit each time they are read. So one
         commit moves all of them at once, and a refresh that fails leaves them as they were.
+        ``additions`` names, for some tables, a committed layer with a table of the same name
+        whose rows belong to it: those whose ``<layer>_run`` is the newest run of ``layer``.
         """
         database = database or layer
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        newest = (
-            "SELECT max_by(run_id, struct(committed_at, run_id)) "
-            f"FROM parquet.`{self.commits_path}/*` WHERE layer = '{layer}'"
-        )
+
+        def newest(of: str) -> str:
+            return (
+                "(SELECT max_by(run_id, struct(committed_at, run_id)) "
+                f"FROM parquet.`{self.commits_path}/*` WHERE layer = '{of}')"
+            )
+
         for name, df in self.layer_tables(layer, tables).items():
             columns = ", ".join(f"`{c}`" for c in df.columns)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} "
-                f"FROM parquet.`{self.root}/{layer}/{name}` WHERE CAST(run AS STRING) = ({newest})"
-            )
+            rows = f"SELECT {columns} FROM parquet.`{self.root}/{{0}}/{name}` WHERE CAST(run AS STRING) = {{1}}"
+            view = rows.format(layer, newest(layer))
+            if other := (additions or {}).get(name):
+                view += f" UNION ALL {rows.format(other, newest(other))} AND {layer}_run = {newest(layer)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {view}")
 
     def superseded_runs(self, idle_hours: float = 24) -> DataFrame:
         """Stored table copies that readers no longer use: layer, table_name, run, rows, bytes, path.
@@ -179,23 +190,13 @@ class Warehouse:
         ``idle_hours``. Rows are NULL for a copy whose write never ended. Only lists; nothing is
         changed or removed.
         """
-        part = r"/([^/]+)/([^/]+)/run=([^/]+)/[^/]+$"
-        files = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load([f"{self.root}/{layer}" for layer in self._stored_layers()])
-            .select(
-                *[F.regexp_extract("path", part, i + 1).alias(c) for i, c in enumerate(("layer", "table_name", "run_id"))],
-                F.regexp_replace("path", "/[^/]+$", "").alias("path"), "length", "modificationTime",
-            )
-        )
-        copies = files.groupBy("layer", "table_name", "run_id", "path").agg(
-            F.sum("length").alias("bytes"), F.max("modificationTime").alias("written_at")
+        copies = self.spark.createDataFrame(
+            self._stored_copies(), "layer string, table_name string, run_id string, path string, bytes bigint, written_ms bigint"
         )
         commits, log = self._records(self.commits_path, COMMITS_DDL), self.run_log()
         newest = commits.groupBy("layer").agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("run_id"))
         ended = commits.where("layer = 'gold'").select("run_id").union(log.where("status = 'failed'").select("run_id"))
-        idle = F.max("written_at") < F.current_timestamp() - F.make_dt_interval(hours=F.lit(int(idle_hours)))
+        idle = F.max("written_ms") < int((time.time() - 3600 * idle_hours) * 1000)
         # One row per run, so this window stays small.
         runs = copies.groupBy("run_id").agg(idle.alias("idle")).withColumn(
             "run", F.row_number().over(Window.orderBy("run_id"))
@@ -209,5 +210,28 @@ class Warehouse:
             .select("layer", "table_name", "run", "rows", "bytes", "path")
         )
 
-    def _stored_layers(self) -> list[str]:
-        return [r.layer for r in self._records(self.run_log_path, RUN_LOG_DDL).where("status = 'ok'").select("layer").distinct().collect()]
+    def _stored_copies(self) -> list[tuple]:
+        """Every table copy in the store, also what a stopped write left in its temporary folders.
+
+        One row per table and run. Only folders are looked at, with the file system's own
+        total of their bytes; a write that is going on keeps adding folders of its attempts.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        inside = lambda folder: [s for s in fs.listStatus(folder.getPath()) if s.isDirectory()]
+        copies = []
+        for layer in inside(fs.getFileStatus(path(self.root))):
+            if layer.getPath().getName().startswith("_"):
+                continue
+            for table in inside(layer):
+                for run in inside(table):
+                    name, folder = run.getPath().getName(), run.getPath()
+                    if name.startswith("run="):
+                        attempts = [run]
+                        for _ in range(3):  # _temporary/0/_temporary holds a folder for each attempt
+                            attempts += [s for s in inside(attempts[-1]) if s.getPath().getName() in ("_temporary", "0")]
+                        copies.append((
+                            layer.getPath().getName(), table.getPath().getName(), name[4:], folder.toString(),
+                            fs.getContentSummary(folder).getLength(), max(s.getModificationTime() for s in attempts),
+                        ))
+        return copies

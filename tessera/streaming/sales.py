@@ -143,7 +143,8 @@ def start_rule_counts(
     )
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/epoch={epoch_id:020d}")
+        # One file, a row per rule: a reader finds an epoch whole or not at all.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/epoch={epoch_id:020d}")
 
     writer = (
         counts.writeStream.outputMode("complete")

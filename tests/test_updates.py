@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from tessera.plans import quarantine, runs, updates
+from tessera.plans import loads, quarantine, runs, updates
 from tessera.schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SALES_UPDATES_DDL
 from tessera.sources.csv import write_csv_extract
+from tessera.sources.raw import RawTables
 from tessera.sources.warehouse import Warehouse
 
 
@@ -43,6 +44,29 @@ def test_corrections_replace_lines_whatever_the_batches(spark, scratch_dir):
     assert {(r.product_key, r.customer_key) for r in updates.published_sales(wh).collect()} == {(8, 9)}
 
 
+def test_applied_lines_stay_visible_by_name(spark, sf001, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    raw = RawTables(spark, sf001)
+    loads.load_silver(spark, wh, raw=raw, run_id="first")
+    loads.load_gold(spark, wh, silver_run="first")
+    updates.publish_gold_names(wh, "star")
+    seen = lambda: sorted(map(tuple, spark.newSession().table("star.fact_sales").where("order_number like 'NEW%'").select("order_number", "quantity", "product_key").collect()))
+    product = wh.read("gold", "dim_products").where("product_number is not null").orderBy("product_key").first()
+    sent = lambda n: [(f"NEW{i}", 1, product.product_number, 7, 20260105, None, None, 10, 1, 10, None) for i in range(n)]
+    assert seen() == []
+    updates.apply_sales_updates(wh, spark.createDataFrame(sent(2), SALES_UPDATES_DDL))
+    before = seen()
+    assert {r[:2] for r in before} == {("NEW0", 1), ("NEW1", 1)}
+    # Another cleaned run is committed in between, without any product: gold is still published from its own.
+    others = {t: raw[t].limit(0) for t in RAW_TABLES}
+    loads.load_silver(spark, wh, raw=others, run_id="other")
+    loads.load_gold(spark, wh, silver_run="first")
+    assert seen() == before
+    assert wh.read("gold", "fact_sales").count() > 0
+    loads.load_gold(spark, wh, silver_run="other")
+    assert {(r[0], r[2]) for r in seen()} == {("NEW0", None), ("NEW1", None)}
+
+
 def test_refreshes_share_natural_keys(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     _publish(spark, wh, "run1", 4, 5)

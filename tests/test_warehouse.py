@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import tessera.queries as Q
 from tessera.plans import loads
+from tessera.schemas import BRONZE_DDL, RAW_TABLES
 from tessera.sources.csv import csv_ingest
 from tessera.sources.raw import RawTables
 from tessera.sources.warehouse import LoadFailed, Warehouse
@@ -104,3 +106,27 @@ def test_superseded_copies_are_listed_and_running_ones_are_not(spark, scratch_di
     listed = wh.superseded_runs().collect()
     assert sorted((r.layer, r.table_name, r.run, r.rows) for r in listed) == [("gold", "g", 1, 3), ("silver", "s", 1, 2)]
     assert all(r.bytes > 0 and r.path.endswith("run=run1") for r in listed)
+
+
+def test_what_a_stopped_write_left_is_listed(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.write_layer("gold", {"g": lambda: spark.range(3)}, "run1")
+    attempt = f"{scratch_dir}/wh/gold/g/run=run2/_temporary/0/_temporary/attempt_1"  # as a stopped write leaves it
+    os.makedirs(attempt)
+    with open(f"{attempt}/part-0.parquet", "w") as f:
+        f.write("half a file")
+    assert wh.superseded_runs().collect() == []  # may still be going
+    assert [(r.run, r.rows, r.bytes) for r in wh.superseded_runs(idle_hours=-1).collect()] == [(2, None, 11)]
+
+
+def test_a_long_value_rejects_the_cleaned_load(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    raw = {t: spark.createDataFrame([], BRONZE_DDL[t]) for t in RAW_TABLES}
+    loads.load_silver(spark, wh, raw=raw, run_id="kept", max_length=50)
+    raw["erp_loc_a101"] = spark.createDataFrame([("a", "x" * 51)], BRONZE_DDL["erp_loc_a101"])
+    with pytest.raises(LoadFailed, match="erp_loc_a101.*cntry"):
+        loads.load_silver(spark, wh, raw=raw, max_length=50)
+    assert wh.current_run("silver") == "kept"
+    assert [r.table_name for r in wh.run_log().where("status = 'failed'").collect()] == ["erp_loc_a101"]
+    loads.load_silver(spark, wh, raw=raw)
+    assert wh.read("silver", "erp_loc_a101").count() == 1
