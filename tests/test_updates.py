@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
+from random import Random
 
 from tessera.plans import loads, quarantine, runs, updates
 from tessera.schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SALES_UPDATES_DDL
@@ -99,3 +101,34 @@ def test_every_line_is_loaded_or_set_aside(spark, scratch_dir):
     ]
     assert sorted(map(tuple, wh.read("bronze", "erp_cust_az12").collect())) == [("", None, " "), ("ok", date(1980, 2, 29), "F")]
     assert wh.read("bronze", "erp_loc_a101").count() == 1
+
+
+def test_changed_rows_are_found_as_bags(spark):
+    random = Random(5)
+    ids, values = [None, "a", "a ", "b", "c"], [None, "", "x", "y"]
+    rows = [(run, random.choice(ids[run - 1:]), random.choice(values), random.choice([None, 1, 2])) for run in (1, 2) for _ in range(12)]
+    rows += [(run, "same", "x", 1) for run in (1, 2)] * 50  # one id with most rows, none of them changed
+    rows += [(1, "crossed", "x", 1), (1, "crossed", "y", 2), (2, "crossed", "x", 2), (2, "crossed", "y", 1)]
+    want = set()
+    for i in {r[1] for r in rows}:
+        bags = [Counter(r[1:] for r in rows if r[:2] == (run, i)) for run in (1, 2)]
+        if bags[0] == bags[1]:
+            continue
+        before, after = (bag.total() for bag in bags)
+        differ = [
+            name for c, name in enumerate(("id", "text", "number"))
+            if Counter(r[c] for r in bags[0].elements()) != Counter(r[c] for r in bags[1].elements())
+        ]
+        change = "added" if not before else "removed" if not after else "changed"
+        want.add((i, change, before, after, ",".join(differ) if change == "changed" else None))
+    table = spark.createDataFrame(rows, "run int, id string, text string, number int")
+    got = [tuple(r) for r in runs.changed_ids(table, "id").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert ("crossed", "changed", 2, 2, "") in want
+
+
+def test_a_renumbered_refresh_has_no_differences(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    _publish(spark, wh, "run1", 4, 5)
+    _publish(spark, wh, "run2", 8, 9)
+    assert runs.refresh_differences(wh, "run1", "run2").count() == 0
