@@ -243,6 +243,21 @@ def skew_safe_join(
     return joined.drop("__lb", "__rb", "__lb2", "__rb2", "__matched")
 
 
+def fits_broadcast(
+    lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT
+) -> bool:
+    """Whether a table is small enough to be sent to every executor.
+
+    One pass over at most ``row_limit + 1`` rows measures the row count and the text size
+    of the row values; both must be within the limits.
+    """
+    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in lookup.columns])
+    measured = lookup.limit(row_limit + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")
+    ).first()
+    return measured["rows"] <= row_limit and measured["bytes"] <= byte_limit
+
+
 def bounded_broadcast_join(
     left: DataFrame,
     lookup: DataFrame,
@@ -252,20 +267,12 @@ def bounded_broadcast_join(
     row_limit: int = BROADCAST_ROW_LIMIT,
     byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
-    """Join a lookup table, broadcasting it only after its size is checked.
+    """Join a lookup table, broadcasting it only after its size is checked (``fits_broadcast``).
 
-    One pass over at most ``row_limit + 1`` lookup rows measures the row
-    count and the text size of the row values; only when both are within the
-    limits is the lookup broadcast. Beyond them it is joined with
-    ``skew_safe_join`` instead.
+    Beyond the limits it is joined with ``skew_safe_join`` instead.
     """
-    cond = F.col(left_key) == F.col(lookup_key)
-    text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in lookup.columns])
-    measured = lookup.limit(row_limit + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")
-    ).first()
-    if measured["rows"] <= row_limit and measured["bytes"] <= byte_limit:
-        return left.join(F.broadcast(lookup), cond, how)
+    if fits_broadcast(lookup, row_limit, byte_limit):
+        return left.join(F.broadcast(lookup), F.col(left_key) == F.col(lookup_key), how)
     return skew_safe_join(left, lookup, left_key, lookup_key, how)
 
 

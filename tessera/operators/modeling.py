@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from .joins import HotKeys, bounded_broadcast_join, find_hot_keys, hot_key_support, merge_hot, skew_safe_join
+from .joins import BROADCAST_ROW_LIMIT, HotKeys, bounded_broadcast_join, find_hot_keys, fits_broadcast
+from .joins import hot_key_support, merge_hot, skew_safe_join
 from .ordering import lead_by_key, lead_within_key, number_rows
 
 
@@ -70,12 +71,15 @@ def lookup_attributes(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str
 
 
 def lookup_surrogate_keys(
-    fact: DataFrame, key_maps: Sequence[tuple[DataFrame, str, str]]
+    fact: DataFrame, key_maps: Sequence[tuple[DataFrame, str, str]], row_limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
     """Swap natural keys for surrogate keys by left joins to ``(map, fact_key, map_key)``.
 
     Each map holds the map key and the surrogate key column(s). Unmatched
-    facts stay, with NULL keys. Hot natural keys of the fact (and repeated
+    facts stay, with NULL keys.
+
+    Maps measured to be small (at most ``row_limit`` rows) are broadcast, so the fact is
+    not shuffled for them. For the others, hot natural keys of the fact (and repeated
     keys of a map) are found in one aggregation and salted.
 
     Fact lines are tagged once, before any shuffle, with a hash of their
@@ -83,18 +87,24 @@ def lookup_surrogate_keys(
     key made of identical re-sent lines is split, and it is reproducible when
     the fact is read from storage (as the cleaned sales lines are).
     """
-    support = hot_key_support(fact.sparkSession)
-    sides = {}
-    for i, (m, fkey, mkey) in enumerate(key_maps):
-        sides[f"f{i}"] = (fact, fkey)
-        sides[f"m{i}"] = (m, mkey)
-    hot = find_hot_keys(sides, support)
-    # The position alone: hashing the columns would read all of them from storage.
-    out = fact.withColumn("__line_salt", F.xxhash64(F.monotonically_increasing_id()))
-    for i, (m, fkey, mkey) in enumerate(key_maps):
-        out = skew_safe_join(
-            out, m, fkey, mkey, "left", hot=HotKeys(hot[f"f{i}"], hot[f"m{i}"]), left_salt="__line_salt"
-        )
+    small = [fits_broadcast(m, row_limit) for m, _, _ in key_maps]
+    large = [key_map for key_map, fits in zip(key_maps, small) if not fits]
+    out = fact
+    if large:
+        sides = {}
+        for i, (m, fkey, mkey) in enumerate(large):
+            sides[f"f{i}"] = (fact, fkey)
+            sides[f"m{i}"] = (m, mkey)
+        hot = find_hot_keys(sides, hot_key_support(fact.sparkSession))
+        # The position alone: hashing the columns would read all of them from storage.
+        out = out.withColumn("__line_salt", F.xxhash64(F.monotonically_increasing_id()))
+        for i, (m, fkey, mkey) in enumerate(large):
+            out = skew_safe_join(
+                out, m, fkey, mkey, "left", hot=HotKeys(hot[f"f{i}"], hot[f"m{i}"]), left_salt="__line_salt"
+            )
+    for (m, fkey, mkey), fits in zip(key_maps, small):
+        if fits:
+            out = out.join(F.broadcast(m), F.col(fkey) == F.col(mkey), "left")
     return out.drop("__line_salt")
 
 

@@ -188,3 +188,19 @@ def test_lookup_is_broadcast_only_within_its_limits(spark):
     assert _rows(big) == _rows(plain)
     over_bytes = bounded_broadcast_join(facts, lookup, "k", "lk", byte_limit=10)
     assert _rows(over_bytes) == _rows(plain)
+
+
+def test_key_lookup_is_the_same_for_small_and_large_maps(spark):
+    from tessera.operators.modeling import lookup_surrogate_keys
+
+    # One account holds most lines, and customer 2 has two keys.
+    facts = spark.createDataFrame([("P", 1, i % 3) for i in range(200)] + [("Q", 2, 7), ("P", 9, 8), (None, None, 9)], "p string, c int, n int")
+    products = spark.createDataFrame([("P", 10), (None, 11)], "pn string, product_key int")
+    customers = spark.createDataFrame([(1, 20), (2, 21), (2, 22), (None, 23)], "ci int, customer_key int")
+    maps = [(products, "p", "pn"), (customers, "c", "ci")]
+    small, large = lookup_surrogate_keys(facts, maps), lookup_surrogate_keys(facts, maps, row_limit=0)
+    mixed = lookup_surrogate_keys(facts, maps, row_limit=2)
+    assert "__lb" in large._jdf.queryExecution().toString() and "__lb" not in small._jdf.queryExecution().toString()
+    columns = ["p", "c", "n", "product_key", "customer_key"]
+    assert _rows(small.select(columns)) == _rows(large.select(columns)) == _rows(mixed.select(columns))
+    assert small.count() == 204
