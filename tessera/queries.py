@@ -399,6 +399,12 @@ def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: str = DEF
     return reports.sales_by_country_year(star.fact_sales, star.dim_customer)
 
 
+def sales_forecast(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Expected monthly sales per category in the year of ``as_of``, with a back-test on the year before."""
+    star = star_schema(spark, source_dir, as_of, product_attributes=("category",))
+    return reports.sales_forecast(star.fact_sales, int(as_of[:4]))
+
+
 def approx_customers_per_product(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Estimated distinct customers per product over the whole fact."""
     return reports.approx_customers_per_product(fact_sales(spark, source_dir, as_of))

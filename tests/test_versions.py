@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from tessera.functions.cleanse import repair_amount
-from tessera.plans.reports import report_customer_retention
+from tessera.plans.reports import report_customer_retention, sales_forecast
 from tessera.plans.versions import product_versions_asof, report_product_profit
 from tessera.schemas import SILVER_DDL
 
@@ -51,3 +51,16 @@ def test_retention_counts_each_customer_once_a_month(spark):
 def test_amount_beyond_the_integer_range_becomes_null(spark):
     row = spark.createDataFrame([(0, 100_000, 100_000)], "a int, q int, p int")
     assert row.select(repair_amount("a", "q", "p")).first()[0] is None
+
+
+def test_forecast_is_the_usual_month_of_the_year_before(spark):
+    rows = [("A", date(y, m, 3), 100 * 2 ** (y - 2023)) for y in (2023, 2024) for m in range(1, 13)]
+    rows += [("A", date(2024, 6, 9), 10**9), ("A", date(2025, 2, 1), 50), ("A", date(2026, 1, 1), 7), ("A", None, 9)]
+    rows += [("B", date(2020, 1, 1), 5), (None, date(2024, 12, 31), None), ("new", date(2025, 1, 1), 5)]
+    lines = spark.createDataFrame(rows, "category string, order_date date, sales_amount int")
+    out = {(r.category, str(r.order_month)[:7]): (r.actual, r.forecast) for r in sales_forecast(lines, 2026).collect()}
+    assert len(out) == 3 * 24 and {c for c, _ in out} == {"A", "B", None}
+    # One huge order in June 2024 changes nothing.
+    assert {out["A", f"2025-{m:02}"] for m in range(3, 13)} == {(0, 200.0)}
+    assert out["A", "2025-02"] == (50, 200.0) and out["A", "2026-01"] == (None, 0.0)
+    assert out["B", "2025-01"] == out[None, "2025-12"] == (0, 0.0)
