@@ -131,20 +131,26 @@ def fact_sales(
     dimension row, this equals joining the finished fact back to the
     dimension on the key, without a second shuffle of the fact.
     ``line_attributes`` names further columns of ``sales`` to keep.
+
+    A dimension that is not numbered (``current_products_with_category``,
+    ``integrate_customers``) serves as well where its key is not needed; the
+    fact then lacks that key.
     """
+    product_keys = [c for c in ("product_key",) if c in products_dim.columns]
+    customer_keys = [c for c in ("customer_key",) if c in customers_dim.columns]
     product_map = products_dim.select(
-        F.col("product_number").alias("__product_number"), "product_key", *product_attributes
+        F.col("product_number").alias("__product_number"), *product_keys, *product_attributes
     )
     customer_map = customers_dim.select(
-        F.col("customer_id").alias("__customer_id"), "customer_key", *customer_attributes
+        F.col("customer_id").alias("__customer_id"), *customer_keys, *customer_attributes
     )
     joined = lookup_surrogate_keys(
         sales, [(product_map, "sls_prd_key", "__product_number"), (customer_map, "sls_cust_id", "__customer_id")]
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        *product_keys,
+        *customer_keys,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -157,6 +163,24 @@ def fact_sales(
     )
 
 
+def sales_with_attributes(
+    silver: dict[str, DataFrame],
+    product_attributes: tuple[str, ...] = (),
+    customer_attributes: tuple[str, ...] = (),
+    customer_key: bool = False,
+) -> DataFrame:
+    """The rows of the sales fact with attributes of the dimensions, for reports that group by those.
+
+    Products are not numbered, and customers only if ``customer_key`` is asked for, which saves
+    sorting the dimension. Repeated natural keys multiply lines as in the fact.
+    """
+    customers = (dim_customer if customer_key else integrate_customers)(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+    )
+    products = current_products_with_category(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return fact_sales(silver["crm_sales_details"], products, customers, product_attributes, customer_attributes)
+
+
 @dataclass
 class StarSchema:
     """The three published tables of one run."""

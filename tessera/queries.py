@@ -384,25 +384,28 @@ def report_products(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 
 def report_sales_monthly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per order month: orders, distinct customers, total sales and quantity."""
-    return reports.report_sales_monthly(fact_sales(spark, source_dir, as_of))
+    lines = gold.sales_with_attributes(silver_tables(spark, source_dir, as_of), customer_key=True)
+    return reports.report_sales_monthly(lines)
 
 
 def sales_by_category_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per category group and order year: orders, total sales and quantity."""
-    star = star_schema(spark, source_dir, as_of, product_attributes=("category",))
-    return reports.sales_by_category_year(star.fact_sales, star.dim_products)
+    lines = gold.sales_with_attributes(silver_tables(spark, source_dir, as_of), product_attributes=("category",))
+    return reports.sales_by_category_year(lines)
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per country and order year: orders, distinct customers, total sales and quantity."""
-    star = star_schema(spark, source_dir, as_of, customer_attributes=("country",))
-    return reports.sales_by_country_year(star.fact_sales, star.dim_customer)
+    lines = gold.sales_with_attributes(
+        silver_tables(spark, source_dir, as_of), customer_attributes=("country",), customer_key=True
+    )
+    return reports.sales_by_country_year(lines)
 
 
 def sales_forecast(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Expected monthly sales per category in the year of ``as_of``, with a back-test on the year before."""
-    star = star_schema(spark, source_dir, as_of, product_attributes=("category",))
-    return reports.sales_forecast(star.fact_sales, int(as_of[:4]))
+    lines = gold.sales_with_attributes(silver_tables(spark, source_dir, as_of), product_attributes=("category",))
+    return reports.sales_forecast(lines, int(as_of[:4]))
 
 
 def approx_customers_per_product(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -147,6 +147,16 @@ def test_reports_equal_with_and_without_carried_attributes(spark, sf001):
     )
 
 
+def test_sales_lines_with_attributes_equal_the_fact_without_unused_keys(spark, sf001):
+    import tessera.queries as Q
+    from tessera.plans import gold
+
+    lines = gold.sales_with_attributes(Q.silver_tables(spark, sf001), ("category",))
+    assert not {"product_key", "customer_key"} & set(lines.columns)
+    star = Q.star_schema(spark, sf001, product_attributes=("category",))
+    assert _rows(lines) == _rows(star.fact_sales.select(lines.columns))
+
+
 def test_running_max_before_equals_global_window(spark):
     from tessera.operators.ordering import running_max_before
 
