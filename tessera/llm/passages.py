@@ -1,7 +1,9 @@
-"""Passages that several documents share, found by compact windows over min-hashes."""
+"""Passages that several documents share, found by the word sequences that every such passage keeps."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,10 +16,8 @@ SHINGLE_WORDS = 5
 # Shortest passage in words, and the least share of common shingles in it.
 MIN_WORDS = 50
 SIMILARITY = 0.8
-# Hash functions, and how many windows must agree on where two texts match. A passage of
-# the least length and similarity passes with probability 0.97, a longer or closer one almost surely.
-HASHES = 4
-MIN_COLLISIONS = 2
+# Consecutive shingles that make up a signature: runs of 12 words.
+SIGNATURE_SHINGLES = 8
 
 # Texts are compared in regions that start and end at multiples of this many shingles.
 _REGION = 256
@@ -25,7 +25,17 @@ _REGION = 256
 _ROWS = 8192
 # Shingles looked through at once for the next that both texts have.
 _AHEAD = 64
-_MIXERS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
+
+
+def unchanged_run(width: int, similarity: float) -> int:
+    """Shingles in a row that two similar passages of ``width`` have in common at least.
+
+    An edit takes four shingles or more from one side and five from the other, so a similar passage
+    has few of them, and the common shingles lie in one run more than it has edits.
+    """
+    lost = SHINGLE_WORDS - 1
+    edits = int(width * (1 - similarity) / (lost + SHINGLE_WORDS * similarity) + 1e-9)
+    return math.ceil(similarity * (width + lost * edits) / (edits + 1) - 1e-9)
 
 
 def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
@@ -97,37 +107,48 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     pair. NULL, blank and shorter texts share nothing; repetition inside one document
     does not count.
 
-    For each of several hash functions a document is cut into compact windows. All
-    ranges in a window have the same min-hash, so windows with equal signatures hold
-    candidate passages of both documents. Each is linked to the first document of its
-    signature: within every batch read, then between batches, so a passage that a
-    large share of documents hold sends one row a batch over the network. Aligned
-    at the pivot, the two intervals are intersected; where ``MIN_COLLISIONS`` of them
-    lie on one diagonal or on neighbouring ones, as inserted and missing words leave them,
-    they are merged and both texts are aligned there.
+    Similar passages keep a run of words unchanged (see ``unchanged_run``). The least of all
+    signatures in each stretch of that length is the same in both texts, so these
+    few signatures of a document are enough to meet every partner. Each is linked to the
+    first document that has it: within every batch read, then between batches, so a passage that a
+    large share of documents hold sends one row a batch over the network. Links
+    on one diagonal or on neighbouring ones, as inserted and missing words leave them, are
+    merged and both texts are aligned there. Texts are read once; later steps use
+    16 bits for each shingle, a third of the text.
     """
     width = min_words - SHINGLE_WORDS + 1
     # Most words that are inserted or missing at one place of a similar passage of which neither
     # side is long enough alone.
     slack = width // 3
     docs, names = unique_ids(docs.select("doc_id", "text"))
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes("text").alias("content"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes("text").alias("content"))
+    run = unchanged_run(width, similarity)
+    size = min(SIGNATURE_SHINGLES, run)
 
-    def cut(batches):
+    def shorten(batches):
         memo = WordHashes()
         for batch in batches:
-            parts = []
+            kept = []
             for doc, text in text_rows(batch, "doc_id", "content"):
-                tokens = shingles(memo.of(split_words(text)), SHINGLE_WORDS)
-                if len(tokens) < width:
-                    continue
-                for mixer in _MIXERS[:HASHES]:
-                    mixed = tokens * mixer
-                    mixed ^= mixed >> np.uint64(31)
-                    found = np.array(compact_windows(mixed, width), np.int64)
-                    # A signature that a text repeats counts where it first occurs.
-                    keys, where = np.unique(mixed[found[:, 1]], return_index=True)
-                    parts.append(np.column_stack([keys.view(np.int64), np.full(len(keys), doc), found[where]]))
+                # Two different shingles look equal once in 65,536 times, a passage of them never.
+                tokens = (shingles(memo.of(split_words(text)), SHINGLE_WORDS) >> np.uint64(48)).astype("<u2")
+                if len(tokens) >= width:
+                    kept.append((doc, tokens.tobytes()))
+            if kept:
+                ids, tokens = zip(*kept, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
+
+    def cut(batches):
+        for batch in batches:
+            parts = []
+            for doc, tokens in text_rows(batch, "doc_id", "tokens"):
+                mixed = shingles(np.frombuffer(tokens, "<u2").astype(np.uint64), size)
+                pivots = np.array(compact_windows(mixed, run - size + 1), np.int64)[:, 1]
+                # A signature that a text repeats counts where it first occurs.
+                keys, where = np.unique(mixed[pivots], return_index=True)
+                at = pivots[where]
+                around = np.maximum(at - width, 0), at, np.minimum(at + width, len(tokens) // 2 - 1)
+                parts.append(np.column_stack([keys.view(np.int64), np.full(len(keys), doc), *around]))
             if parts:
                 table = np.concatenate(parts)
                 table = table[np.lexsort((table[:, 1], table[:, 0]))]
@@ -149,30 +170,31 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
             names = ["doc_id", "match_doc_id", "shift", "begin", "end", "signature", "pivot"]
             yield pa.RecordBatch.from_arrays([pa.array(out[:, i]) for i in range(7)], names)
 
+    source = saved(texts.mapInArrow(shorten, "doc_id long, tokens binary"))
     windows = source.mapInArrow(
         cut, "signature long, doc_id long, a int, b int, c int, match_doc_id long, linked long, pivot int"
     )
     linked = windows.repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(
         join, "doc_id long, match_doc_id long, shift long, begin long, end long, signature long, pivot long"
     )
+    links = saved(_pairs(linked, slack))
     # Inserted words shorten the interval around a pivot, by less than the similarity allows.
-    likely = (F.col("n") >= MIN_COLLISIONS) & (F.col("end") - F.col("begin") + 1 >= similarity * width)
-    links = saved(_pairs(linked, slack).withColumn("seeds", F.when(likely, F.col("seeds"))))
-    found = saved(_compared(source, links.where("seeds is not null"), slack, width, similarity))
-    onward = _onward_links(source, links, found, width, similarity)
+    long_enough = F.col("end") - F.col("begin") + 1 >= similarity * width
+    found = saved(_compared(source, links.where(long_enough), slack, width, similarity))
+    onward = _onward_links(source, links, found, slack, width, similarity)
     if onward is not None:
         found = found.unionByName(_compared(source, _pairs(onward, slack), slack, width, similarity))
     return own_ids(found, names, "doc_id", "match_doc_id").where("doc_id is null or match_doc_id is null or doc_id != match_doc_id")
 
 
 def _pairs(linked: DataFrame, slack: int) -> DataFrame:
-    """One row for each pair of documents and band of neighbouring shifts, with two of the windows that link them."""
+    """One row for each pair of documents and band of neighbouring shifts, with the windows that link them."""
     # All shifts of a pair are in one partition, so these steps need no other exchange.
     pair = ["doc_id", "match_doc_id"]
     window = F.struct("signature", "pivot")
     diagonals = linked.where("doc_id != match_doc_id").repartition(*pair).groupBy(*pair, "shift").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n"),
-        F.min(window).alias("least"), F.max(window).alias("most"),
+        F.min("begin").alias("begin"), F.max("end").alias("end"),
+        F.collect_list(window).alias("windows"),
     )
     by_shift = Window.partitionBy(*pair).orderBy("shift")
     apart = F.when(F.col("shift") - F.lag("shift").over(by_shift) > slack, 1).otherwise(0)
@@ -181,15 +203,15 @@ def _pairs(linked: DataFrame, slack: int) -> DataFrame:
         .withColumn("band", F.sum("apart").over(by_shift))
         .groupBy(*pair, "band")
         .agg(
-            F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n").alias("n"),
+            F.min("begin").alias("begin"), F.max("end").alias("end"),
             F.min(F.col("begin") + F.col("shift")).alias("match_begin"), F.max(F.col("end") + F.col("shift")).alias("match_end"),
             F.array_sort(F.collect_list(F.array("begin", "end", "shift"))).alias("seeds"),
-            F.min("least").alias("least"), F.max("most").alias("most"),
+            F.flatten(F.collect_list("windows")).alias("windows"),
         )
     )
 
 
-def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame | None:
+def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, slack: int, width: int, similarity: float) -> DataFrame | None:
     """Links to later documents of a signature, for windows that share too little with the first.
 
     A phrase of many documents sends all their windows to the first that has it. Where no
@@ -200,17 +222,17 @@ def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, width:
     only share the phrase part ways. Each pass lengthens what a group has in common, so few
     are needed and their number is bounded by the width.
     """
-    members = links.select("doc_id", F.explode(F.array("least", "most")).alias("w")).select("doc_id", "w.*").distinct()
+    members = links.select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.*").distinct()
     inside = found.select(F.col("doc_id").alias("its_doc"), "start_word", "n_words")
     lost = members.join(
         inside, (F.col("doc_id") == F.col("its_doc")) & F.col("pivot").between(F.col("start_word"), F.col("start_word") + F.col("n_words") - 1), "left_anti"
     )
     shared = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(lost.select("signature").distinct(), "signature")
     asked = members.join(shared.select("signature"), "signature").groupBy("doc_id").agg(F.collect_list(F.struct("signature", "pivot")).alias("windows"))
-    reach = width - 1
+    reach, run = width - 1, unchanged_run(width, similarity)
 
     def surroundings(batches):
-        memo, rows = WordHashes(), []
+        rows = []
         names = ["key", "doc_id", "pivot", "n_before", "n_after", "before", "after"]
         types = [*[pa.int64()] * 5, pa.binary(), pa.binary()]
 
@@ -218,8 +240,8 @@ def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, width:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
         for batch in batches:
-            for doc, windows, text in text_rows(batch, "doc_id", "windows", "content"):
-                tokens = (shingles(memo.of(split_words(text)), SHINGLE_WORDS) >> np.uint64(48)).astype("<u2")
+            for doc, windows, tokens in text_rows(batch, "doc_id", "windows", "tokens"):
+                tokens = np.frombuffer(tokens, "<u2")
                 for w in windows:
                     at = w["pivot"]
                     sides = tokens[max(0, at - reach) : at][::-1].tobytes(), tokens[at + 1 : at + width].tobytes()
@@ -240,7 +262,12 @@ def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, width:
                 equal = [a[: min(len(a), len(b))] == b[: min(len(a), len(b))] for a, b in zip(own, its, strict=True)]
                 line = np.concatenate([equal[0][::-1], [True], equal[1]])
                 same = np.convolve(line, np.ones(width, np.int64), "valid").max() if len(line) >= width else 0
-                if same >= similarity * (2 * width - same):
+                alike = same >= similarity * (2 * width - same)
+                if not alike and line.sum() >= run:  # words may be inserted or missing
+                    whole = [np.concatenate([sides[0][::-1], [0], sides[1]]).astype(np.int32) for sides in (own, its)]
+                    seed = (0, len(whole[0]) - 1, len(its[0]) - len(own[0]))
+                    alike = bool(common_passages(*whole, [seed], slack, width, similarity))
+                if alike:
                     ends = pivot - len(equal[0]), pivot + len(equal[1])
                     rows.append((key, doc, pivot, *known, None, None, first["doc_id"], first["pivot"] - pivot, *ends))
                     continue
@@ -275,9 +302,8 @@ def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, width:
 
 def _compared(source: DataFrame, candidates: DataFrame, slack: int, width: int, similarity: float) -> DataFrame:
     """Passages that the texts of linked documents share around the windows that link them."""
-    # Only the regions to compare are cut out of the texts, with 16 bits for each shingle: two
-    # different ones look equal once in 65,536 times, a passage of them never. On a coarse grid, the many
-    # partners of one document mostly ask for the same few.
+    # Only the regions to compare are cut out of the texts. On a coarse grid, the many partners of one
+    # document mostly ask for the same few.
     grid = F.lit(_REGION)
     low = lambda c: F.floor(F.greatest(F.col(c) - slack, F.lit(0)) / grid) * grid
     high = lambda c: F.ceil((F.col(c) + slack + 1) / grid) * grid
@@ -289,17 +315,13 @@ def _compared(source: DataFrame, candidates: DataFrame, slack: int, width: int,
     regions = placed.select("doc_id", "low", "high").union(its).distinct()
 
     def cut_out(batches):
-        memo, last, tokens = WordHashes(), None, None
         for batch in batches:
-            parts = []
-            for doc, low, high, text in text_rows(batch, "doc_id", "low", "high", "content"):
-                if doc != last:
-                    last, tokens = doc, (shingles(memo.of(split_words(text)), SHINGLE_WORDS) >> np.uint64(48)).astype("<u2")
-                parts.append(tokens[low:high].tobytes())
+            rows = zip(*[batch.column(c).to_pylist() for c in ("low", "high")], batch.column("tokens"), strict=True)
+            parts = [tokens.as_buffer()[2 * low : 2 * high].to_pybytes() for low, high, tokens in rows]
             columns = [batch.column(c) for c in ("doc_id", "low", "high")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["doc_id", "low", "high", "part"])
 
-    asked = regions.join(source, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "low", "high", "content")
+    asked = regions.join(source, "doc_id").select("doc_id", "low", "high", "tokens")
     parts = saved(asked.mapInArrow(cut_out, "doc_id long, low long, high long, part binary"))
     match_parts = parts.toDF("match_doc_id", "match_low", "match_high", "match_part")
     pairs = placed.join(parts, ["doc_id", "low", "high"]).join(match_parts, ["match_doc_id", "match_low", "match_high"])

@@ -124,6 +124,17 @@ def test_passages_with_inserted_and_missing_words(spark):
     assert words[0] == words[3] == 0 and all(r.similarity >= 0.8 for r in found)
 
 
+def test_no_passage_of_the_least_length_and_similarity_is_missed(spark):
+    rng = random.Random(31)
+    around = lambda part: " ".join(made_up_words(rng, 30) + part + made_up_words(rng, 30))
+    texts = []
+    for i in range(400):
+        passage = made_up_words(rng, 50)
+        texts += [around(passage), around([*passage[: 5 + i % 40], "edited", *passage[6 + i % 40 :]])]
+    found = passages.repeated_passages(table(spark, list(enumerate(texts)))).collect()
+    assert {(r.doc_id, r.match_doc_id) for r in found} == {(i, i - 1) for i in range(1, 800, 2)}
+
+
 def test_a_passage_in_every_document_is_linked_without_all_pairs(spark):
     rng = random.Random(3)
     shared = made_up_words(rng, 80)
