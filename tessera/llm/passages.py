@@ -265,8 +265,9 @@ def _onward_links(source: DataFrame, links: DataFrame, found: DataFrame, slack:
                 alike = same >= similarity * (2 * width - same)
                 if not alike and line.sum() >= run:  # words may be inserted or missing
                     whole = [np.concatenate([sides[0][::-1], [0], sides[1]]).astype(np.int32) for sides in (own, its)]
-                    seed = (0, len(whole[0]) - 1, len(its[0]) - len(own[0]))
-                    alike = bool(common_passages(*whole, [seed], slack, width, similarity))
+                    if np.isin(*whole).sum() >= similarity * width:  # not just a frequent phrase
+                        seed = (0, len(whole[0]) - 1, len(its[0]) - len(own[0]))
+                        alike = bool(common_passages(*whole, [seed], slack, width, similarity))
                 if alike:
                     ends = pivot - len(equal[0]), pivot + len(equal[1])
                     rows.append((key, doc, pivot, *known, None, None, first["doc_id"], first["pivot"] - pivot, *ends))
