@@ -9,8 +9,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from .words import WordHashes, own_ids, saved, shingles, split_words, text_bytes, text_rows, unique_ids
+from .words import WordHashes, own_ids, saved, saved_by, shingles, split_words, text_bytes, text_rows, unique_ids
 
 SHINGLE_WORDS = 5
 # Shortest passage in words, and the least share of common shingles in it.
@@ -114,7 +115,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     large share of documents hold sends one row a batch over the network. Links
     on one diagonal or on neighbouring ones, as inserted and missing words leave them, are
     merged and both texts are aligned there. Texts are read once; later steps use
-    16 bits for each shingle, a third of the text.
+    16 bits for each shingle, a third of the text, which cross the network once.
     """
     width = min_words - SHINGLE_WORDS + 1
     # Most words that are inserted or missing at one place of a similar passage of which neither
@@ -153,6 +154,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                 table = np.concatenate(parts)
                 table = table[np.lexsort((table[:, 1], table[:, 0]))]
                 links, firsts = link_to_first(table)
+                # The first position follows from the pivot, and the last is mostly as far from it: small when compressed.
+                firsts[:, 2], firsts[:, 4] = 0, firsts[:, 4] - firsts[:, 3]
                 yield _record(firsts, None)
                 # Links found here need no partner; their signature only spreads them evenly.
                 yield _record(np.column_stack([links[:, 0] * 31 + links[:, 2], links[:, [0, 2, 3, 4]]]), links)
@@ -163,14 +166,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
             table = np.column_stack([batch.column(i).to_numpy() for i in range(5)]).astype(np.int64)
             match = batch.column(5)
             done = match.is_valid().to_numpy(zero_copy_only=False)
-            links, firsts = link_to_first(np.concatenate([carried, table[~done]]))
+            fresh = table[~done]
+            fresh[:, 2], fresh[:, 4] = np.maximum(fresh[:, 3] - width, 0), fresh[:, 3] + fresh[:, 4]
+            links, firsts = link_to_first(np.concatenate([carried, fresh]))
             carried = firsts[-1:]
             ready = [table[done, 1], match.drop_null().to_numpy(), table[done, 2:], *[batch.column(i).drop_null().to_numpy() for i in (6, 7)]]
             out = np.concatenate([links, np.column_stack(ready)])
             names = ["doc_id", "match_doc_id", "shift", "begin", "end", "signature", "pivot"]
             yield pa.RecordBatch.from_arrays([pa.array(out[:, i]) for i in range(7)], names)
 
-    source = saved(texts.mapInArrow(shorten, "doc_id long, tokens binary"))
+    source = saved_by(texts.mapInArrow(shorten, "doc_id long, tokens binary"), "doc_id")
     windows = source.mapInArrow(
         cut, "signature long, doc_id long, a int, b int, c int, match_doc_id long, linked long, pivot int"
     )
@@ -313,19 +318,19 @@ def _compared(source: DataFrame, candidates: DataFrame, slack: int, width: int,
         low("match_begin").alias("match_low"), high("match_end").alias("match_high"),
     )
     its = placed.select(F.col("match_doc_id").alias("doc_id"), F.col("match_low").alias("low"), F.col("match_high").alias("high"))
-    regions = placed.select("doc_id", "low", "high").union(its).distinct()
 
     def cut_out(batches):
         for batch in batches:
             rows = zip(*[batch.column(c).to_pylist() for c in ("low", "high")], batch.column("tokens"), strict=True)
             parts = [tokens.as_buffer()[2 * low : 2 * high].to_pybytes() for low, high, tokens in rows]
-            columns = [batch.column(c) for c in ("doc_id", "low", "high")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["doc_id", "low", "high", "part"])
+            kept = [c for c in batch.schema.names if c != "tokens"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(parts, pa.binary())], [*kept, "part"])
 
-    asked = regions.join(source, "doc_id").select("doc_id", "low", "high", "tokens")
-    parts = saved(asked.mapInArrow(cut_out, "doc_id long, low long, high long, part binary"))
-    match_parts = parts.toDF("match_doc_id", "match_low", "match_high", "match_part")
-    pairs = placed.join(parts, ["doc_id", "low", "high"]).join(match_parts, ["match_doc_id", "match_low", "match_high"])
+    def with_part(asked: DataFrame) -> DataFrame:
+        return asked.join(source, "doc_id").mapInArrow(cut_out, StructType([*asked.schema, StructField("part", BinaryType())]))
+
+    match_parts = with_part(its.distinct()).toDF("match_doc_id", "match_low", "match_high", "match_part")
+    pairs = with_part(placed).join(match_parts, ["match_doc_id", "match_low", "match_high"])
 
     def verify(batches):
         names = ["doc_id", "start_word", "n_words", "match_doc_id", "match_start_word", "similarity"]

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..settings import ensure_checkpoint_dir
+from ..settings import ensure_checkpoint_dir, shuffle_partitions
 
 # ASCII white space as a Java regular expression class.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -95,3 +95,18 @@ def saved(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def saved_by(df: DataFrame, key: str) -> DataFrame:
+    """Like ``saved``, with the rows dealt out and sorted by ``key``.
+
+    Joins on the key then leave these rows where they are and move only those of the other side.
+    """
+    spark = df.sparkSession
+    # An adaptive plan does not tell the checkpoint how its rows are dealt out.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return saved(df.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -10,10 +10,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from plans_util import plan_text
 
 from tessera.llm import exact_dedup, passages, simhash
 from tessera.llm.components import connected_components
-from tessera.llm.words import WordHashes, shingles
+from tessera.llm.words import WordHashes, saved_by, shingles
 
 SCHEMA = "doc_id long, text string, keep_id string, component_id string"  # two names clash with the results'
 
@@ -185,3 +186,12 @@ def test_shared_passages_under_missing_and_repeated_ids(spark):
 @pytest.mark.parametrize("find", [exact_dedup.exact_duplicates, simhash.near_duplicates, passages.repeated_passages])
 def test_empty_table(spark, find):
     assert find(table(spark, [])).collect() == []
+
+
+def test_joins_leave_rows_saved_by_their_key_in_place(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    texts = saved_by(spark.range(100).selectExpr("id % 50 as doc_id", "id"), "doc_id")
+    asked = spark.range(60).selectExpr("id as doc_id").hint("merge").join(texts, "doc_id")
+    assert plan_text(asked, "simple").count("Exchange hashpartitioning") == 1
+    assert asked.count() == 100
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
