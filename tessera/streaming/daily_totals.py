@@ -1,78 +1,30 @@
 """Daily sales totals, kept current while order lines and their corrections arrive as files.
 
-Two streams work in a row. The first remembers, for every order line, which of its sendings
-counts. When a better one arrives, it writes the values that leave the totals and those
-that enter them. The second remembers how many lines every order has on every day, since an
-order counts once a day, and adds the changes to the totals of the days they touch. A batch
-costs as much as the lines it brings, whatever has arrived before, and no key gathers more
-than the sendings of one line or the changes of one order's day.
-
-Progress and state are in the checkpoint folder, which must be shared on a cluster.
+Two streams work in a row. The first cleans arriving sendings of identified order lines and
+appends each once. The second keeps, beside the totals, the sending of every line that counts.
+For the orders that a batch touches, it compares the lines that counted before with those that
+count now, and adds the difference to the totals of the days they are on.
+
+Progress is in the checkpoint folder, which must be shared on a cluster, as must the totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.cleanse import trim_spaces
+from ..operators.dedup import latest_per_key
 from ..plans.silver import silver_sales_columns
+from ..plans.updates import LINE_KEY, sending_order
 from ..schemas import SALES_UPDATES_DDL
 from ..settings import DEFAULT_AS_OF
 
-VALUES_DDL = "order_date date, sales bigint, quantity bigint"
 MEASURES = ["orders", "lines", "sales", "sales_lines", "quantity", "quantity_lines"]
-CHANGES_DDL = "order_number string, order_date date, " + ", ".join(f"{m} bigint" for m in MEASURES[1:])
-TIE_BREAKS = [
-    "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
-]
-
-
-def sending_rank(sent: str = "sls_sent_dt") -> Column:
-    """Text that is smallest for the sending that counts: the latest, then the smallest row.
-
-    Numbers are moved above zero and padded to one width, product numbers are written in
-    hexadecimal digits, and the digits of the time are turned round, so comparing the texts
-    compares the values. NULL comes last.
-    """
-    text = F.col(sent).cast("string")  # has a point only if there are decimals
-    time = F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
-    product = F.concat(F.hex(F.encode("sls_prd_key", "UTF-8")), F.lit(" "))
-    numbers = [F.lpad((F.col(c) + F.lit(str(2**63)).cast("decimal(20,0)")).cast("string"), 20, "0") for c in TIE_BREAKS]
-    parts = [F.translate(time, "0123456789", "9876543210"), product, *numbers]
-    return F.concat(*[F.coalesce(p, F.lit("~")) for p in parts])
-
-
-def _replace_sending(key: tuple, sendings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Values leaving (-1) and entering (1) the totals because of one line's new sendings."""
-    counted = state.get if state.exists else None
-    best = counted
-    for chunk in sendings:
-        first = chunk.loc[chunk["rank"].idxmin()]
-        if best is None or first["rank"] < best[0]:
-            best = (first["rank"], first["line_values"])
-    if best != counted:
-        state.update(best)
-        changes = [(key[0], best[1], 1)] + ([(key[0], counted[1], -1)] if counted else [])
-        yield pd.DataFrame(changes, columns=["order_number", "line_values", "sign"])
-
-
-def _count_orders(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes of one order's day summed up, with whether the order came to the day or left it."""
-    before = state.get[0] if state.exists else 0
-    total = sum(chunk[MEASURES[1:]].sum() for chunk in changes)
-    after = before + int(total["lines"])
-    if after:
-        state.update((after,))
-    elif state.exists:
-        state.remove()
-    row = {"order_date": key[1], "orders": int(after > 0) - int(before > 0), **{m: int(total[m]) for m in MEASURES[1:]}}
-    yield pd.DataFrame([row])
+CHANGES_DDL = SALES_UPDATES_DDL + ", order_date date, sales bigint, quantity bigint"
+# Batches after which all lines are written anew, so that a batch never looks through more folders.
+_WHOLE_EVERY = 100
 
 
 def _run(stream: DataFrame, checkpoint: str, available_now: bool):
@@ -84,7 +36,7 @@ def start_line_changes(
     spark: SparkSession, source_dir: str, changes_dir: str, checkpoint_dir: str,
     as_of: str = DEFAULT_AS_OF, available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
-    """First stream: what arriving sendings (Parquet files) change, appended once each to ``changes_dir``.
+    """First stream: arriving sendings (Parquet files) with their cleaned values, appended once each to ``changes_dir``.
 
     Rows without an order or line number are left out.
     """
@@ -92,55 +44,70 @@ def start_line_changes(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sent = reader.parquet(source_dir).where("sls_ord_num IS NOT NULL AND sls_line_num IS NOT NULL")
-    ranked = sent.withColumns({"line": F.col("sls_line_num"), "rank": sending_rank()})
-    cleaned = ranked.select(trim_spaces("sls_ord_num").alias("order_number"), "line", "rank", *silver_sales_columns(as_of))
-    values = F.struct(
-        F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales"), F.col("sls_quantity").alias("quantity")
-    )
-    changes = (
-        cleaned.select("order_number", "line", "rank", F.to_json(values).alias("line_values"))
-        .groupBy("order_number", "line")
-        .applyInPandasWithState(
-            _replace_sending, "order_number string, line_values string, sign int", "rank string, line_values string",
-            "append", GroupStateTimeout.NoTimeout,
-        )
-        .select("order_number", "sign", F.from_json("line_values", VALUES_DDL).alias("v"))
+    sent = sent.withColumn("sls_ord_num", trim_spaces("sls_ord_num"))
+    out = sent.select(F.struct("*").alias("sent"), *silver_sales_columns(as_of)).select(
+        "sent.*", F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").cast("long").alias("sales"), F.col("sls_quantity").cast("long").alias("quantity"),
     )
-    sign = F.col("sign").cast("long")
-    sums = {
-        "lines": sign,
-        **{m: F.coalesce(F.col(f"v.{m}") * sign, F.lit(0)).cast("long") for m in ("sales", "quantity")},
-        **{f"{m}_lines": F.when(F.col(f"v.{m}").isNotNull(), sign).otherwise(0) for m in ("sales", "quantity")},
-    }
-    out = changes.select("order_number", "v.order_date", *[sums[m].alias(m) for m in MEASURES[1:]])
     return _run(out, checkpoint_dir, available_now).format("parquet").start(changes_dir)
 
 
+def counted_lines(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The sendings that counted ``before`` the arrived ones or count ``after`` them (each 1 or 0).
+
+    ``known`` holds sendings that counted at some time, among them the last of every line.
+    """
+    rows = arrived.withColumn("before", F.lit(0))
+    if known is not None:
+        rows = known.withColumn("before", F.lit(1)).unionByName(rows)
+    best = latest_per_key(rows, [*LINE_KEY, "before"], sending_order())
+    # A copy of the sending that counts already changes nothing.
+    place = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy(*sending_order(), F.col("before").desc()))
+    return best.withColumn("after", F.when(place == 1, 1).otherwise(0)).where("before = 1 OR after = 1")
+
+
+def day_changes(counted: DataFrame) -> DataFrame:
+    """What the change from the lines before to those after adds to each day; an order counts once a day."""
+    change = F.col("after") - F.col("before")
+    sums = {"lines": F.sum(change)}
+    for m in ("sales", "quantity"):
+        sums[m] = F.coalesce(F.sum(F.col(m) * change), F.lit(0))
+        sums[f"{m}_lines"] = F.sum(F.when(F.col(m).isNotNull(), change).otherwise(0))
+    orders = counted.groupBy("sls_ord_num", "order_date").agg(
+        (F.max("after") - F.max("before")).cast("long").alias("orders"), *[c.alias(m) for m, c in sums.items()]
+    )
+    return orders.select("order_date", *MEASURES)
+
+
 def start_daily_totals(
     spark: SparkSession, changes_dir: str, totals_dir: str, checkpoint_dir: str, available_now: bool = True
 ):
-    """Second stream: adds the changes to the totals; each batch writes the totals of all days anew.
+    """Second stream: adds what the sendings change to the totals; each batch writes the totals of all days anew.
 
-    The totals have one row a day. A repeated batch starts from the totals before it, so it
-    counts nothing twice.
+    The totals have one row a day. A repeated batch starts from the totals and lines before it,
+    so it counts nothing twice.
     """
-    changes = (
-        spark.readStream.schema(CHANGES_DDL).parquet(changes_dir)
-        .groupBy("order_number", "order_date")
-        .applyInPandasWithState(
-            _count_orders, "order_date date, " + ", ".join(f"{m} bigint" for m in MEASURES), "lines bigint",
-            "append", GroupStateTimeout.NoTimeout,
-        )
-    )
     folder = f"{totals_dir.rstrip('/')}/epoch={{:020d}}"
+    lines_folder = f"{totals_dir.rstrip('/')}/_lines/epoch={{:020d}}"  # readers of the totals skip the underscore
+    stored = spark.createDataFrame([], CHANGES_DDL + ", before int, after int").schema
 
     def add(batch: DataFrame, epoch: int) -> None:
+        known = None
+        if epoch:
+            whole = (epoch - 1) // _WHOLE_EVERY * _WHOLE_EVERY
+            earlier = spark.read.schema(stored).parquet(*[lines_folder.format(e) for e in range(whole, epoch)])
+            known = earlier.where("after = 1").drop("before", "after")
+            if epoch % _WHOLE_EVERY:
+                known = known.join(batch.select("sls_ord_num").distinct(), "sls_ord_num", "left_semi")
+        counted_lines(batch, known).write.mode("overwrite").parquet(lines_folder.format(epoch))
+        totals = day_changes(spark.read.schema(stored).parquet(lines_folder.format(epoch)))
         if epoch:
-            batch = spark.read.parquet(folder.format(epoch - 1)).unionByName(batch)
-        totals = batch.groupBy("order_date").agg(*[F.sum(m).alias(m) for m in MEASURES])
+            totals = spark.read.parquet(folder.format(epoch - 1)).unionByName(totals)
+        totals = totals.groupBy("order_date").agg(*[F.sum(m).alias(m) for m in MEASURES])
         # One file, a row per day: a reader finds an epoch whole or not at all.
         totals.repartition(1).write.mode("overwrite").parquet(folder.format(epoch))
 
+    changes = spark.readStream.schema(CHANGES_DDL).parquet(changes_dir)
     return _run(changes, checkpoint_dir, available_now).foreachBatch(add).start()
 
 

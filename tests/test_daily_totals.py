@@ -58,3 +58,20 @@ def test_totals_of_odd_rows(spark, odd, scratch_dir):
 
 def test_no_totals_before_the_first_batch(spark, scratch_dir):
     assert D.read_daily_totals(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_lines_written_anew_after_some_batches(spark, odd, scratch_dir, monkeypatch):
+    monkeypatch.setattr(D, "_WHOLE_EVERY", 2)
+    lines = spark.read.schema(SALES_UPDATES_DDL).parquet(f"{odd}/crm_sales_updates.parquet").limit(600).checkpoint()
+    part = F.pmod(F.xxhash64(*lines.columns), F.lit(4))
+    assert _arrive(spark, scratch_dir, [lines.where(part == i) for i in (0, 1, 2, 3, 1)]) == _batch_totals(lines)
+
+
+def test_sendings_are_compared_without_a_call_for_each_line(spark, scratch_dir):
+    spark.createDataFrame([("A", 1, "P", 1, 20260105, None, None, 10, 1, 10, None)], SALES_UPDATES_DDL).write.parquet(f"{scratch_dir}/in/0")
+    lines = D.start_line_changes(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/changes", f"{scratch_dir}/ckpt/lines")
+    lines.awaitTermination()
+    days = D.start_daily_totals(spark, f"{scratch_dir}/changes", f"{scratch_dir}/totals", f"{scratch_dir}/ckpt/days")
+    days.awaitTermination()
+    assert lines.lastProgress["numInputRows"] == 1
+    assert not lines.lastProgress["stateOperators"] and not days.lastProgress["stateOperators"]
