@@ -175,14 +175,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
             names = ["doc_id", "match_doc_id", "shift", "begin", "end", "signature", "pivot"]
             yield pa.RecordBatch.from_arrays([pa.array(out[:, i]) for i in range(7)], names)
 
-    source = saved_by(texts.mapInArrow(shorten, "doc_id long, tokens binary"), "doc_id")
-    windows = source.mapInArrow(
+    shortened = saved(texts.mapInArrow(shorten, "doc_id long, tokens binary"))
+    # Windows are linked in the order of the table, in which copies often lie close together.
+    windows = shortened.mapInArrow(
         cut, "signature long, doc_id long, a int, b int, c int, match_doc_id long, linked long, pivot int"
     )
     linked = windows.repartition("signature").sortWithinPartitions("signature", "doc_id").mapInArrow(
         join, "doc_id long, match_doc_id long, shift long, begin long, end long, signature long, pivot long"
     )
     links = saved(_pairs(linked, slack))
+    source = saved_by(shortened, "doc_id")
     # Inserted words shorten the interval around a pivot, by less than the similarity allows.
     long_enough = F.col("end") - F.col("begin") + 1 >= similarity * width
     found = saved(_compared(source, links.where(long_enough), slack, width, similarity))
