@@ -76,7 +76,8 @@ class Warehouse:
         observation = Observation(f"{layer}.{table}.{run_id}")
         try:
             observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            observed.write.mode("errorifexists").parquet(self.table_path(layer, table, run_id))
+            # Every run stores whole tables, so they are packed tighter than by default.
+            observed.write.mode("errorifexists").option("compression", "zstd").parquet(self.table_path(layer, table, run_id))
             rows = int(observation.get["rows"])
         except Exception as exc:
             self._log(run_id, layer, table, None, time.monotonic() - started, "failed", f"{type(exc).__name__}: {exc}")

@@ -130,3 +130,17 @@ def test_a_long_value_rejects_the_cleaned_load(spark, scratch_dir):
     assert [r.table_name for r in wh.run_log().where("status = 'failed'").collect()] == ["erp_loc_a101"]
     loads.load_silver(spark, wh, raw=raw)
     assert wh.read("silver", "erp_loc_a101").count() == 1
+
+
+def test_stored_tables_take_less_space_than_by_default(spark, scratch_dir):
+    lines = spark.range(50_000).selectExpr("concat('SO', id) AS order_number", "id % 977 AS customer", "id % 31 AS price")
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/plain")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.write_table(lines.coalesce(1), "gold", "t", "r")
+    wh.commit("gold", "r", ["t"])
+
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    assert size(wh.table_path("gold", "t", "r")) < 0.9 * size(f"{scratch_dir}/plain")
+    assert wh.read("gold", "t").exceptAll(lines).isEmpty() and wh.read("gold", "t").count() == 50_000
