@@ -214,3 +214,20 @@ def test_key_lookup_is_the_same_for_small_and_large_maps(spark):
     columns = ["p", "c", "n", "product_key", "customer_key"]
     assert _rows(small.select(columns)) == _rows(large.select(columns)) == _rows(mixed.select(columns))
     assert small.count() == 204
+
+
+def test_a_fact_is_not_shuffled_for_hundreds_of_thousands_of_keys(spark):
+    from plans_util import plan_text
+    from tessera.operators.modeling import lookup_surrogate_keys
+
+    facts = spark.range(1000).select((F.col("id") * 400).alias("c"), "id")
+    customers = spark.range(300_000).select(F.col("id").alias("ci"), (F.col("id") + 1).alias("customer_key"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # Spark's own estimate takes no part
+    try:
+        found = lookup_surrogate_keys(facts, [(customers, "c", "ci")])
+        assert "hashpartitioning" not in plan_text(found)
+        assert found.where("customer_key = c + 1").count() == 750 and found.where("customer_key IS NULL").count() == 250
+    finally:
+        spark.conf.set(threshold, before)
