@@ -231,3 +231,34 @@ def test_a_fact_is_not_shuffled_for_hundreds_of_thousands_of_keys(spark):
         assert found.where("customer_key = c + 1").count() == 750 and found.where("customer_key IS NULL").count() == 250
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_packed_keys_give_the_rows_of_a_plain_join(spark):
+    from tessera.operators.packed import pack_lookup
+
+    facts = spark.range(-300, 900).select(
+        F.when(F.col("id") % 50 != 0, F.col("id")).alias("c"), F.concat(F.lit("P"), F.col("id")).alias("p"), "id"
+    )
+    # Every third id is missing, every seventh has two keys, and some keys and values are NULL or very large.
+    ids = spark.range(-400, 800).where("id % 3 != 0").withColumn("ci", F.when(F.col("id") % 40 != 0, F.col("id")))
+    ids = ids.unionByName(ids.where("id % 7 = 0")).withColumn("pn", F.concat(F.lit("P"), F.col("ci")))
+    values = ids.select(
+        "ci", "pn", F.when(F.col("id") % 5 != 0, F.col("id") + 7).alias("small"), (F.col("id") * 2**40).alias("large"),
+        F.when(F.col("id") % 4 != 0, F.concat(F.lit("n"), F.col("id"))).alias("name"),
+    )
+    for key, other, fact_key in (("ci", "pn", "c"), ("pn", "ci", "p")):
+        lookup = values.drop(other)
+        packed = pack_lookup(lookup, key, row_limit=10_000)
+        got, want = packed.left_join(facts, fact_key), facts.join(lookup, F.col(fact_key) == F.col(key), "left")
+        assert got.dtypes == want.dtypes and _rows(got) == _rows(want)
+        assert pack_lookup(lookup, key, row_limit=100) is None and pack_lookup(lookup, key, 10_000, byte_limit=100) is None
+
+
+def test_a_fact_is_not_shuffled_for_more_keys_than_fit_a_plain_broadcast(spark):
+    from tessera.operators.modeling import lookup_surrogate_keys
+
+    facts = spark.range(1000).select((F.col("id") * 40).alias("c"), "id")
+    customers = spark.range(30_000).select(F.col("id").alias("ci"), (F.col("id") + 1).alias("customer_key"))
+    found = lookup_surrogate_keys(facts, [(customers, "c", "ci")], row_limit=1000)
+    assert "SortMergeJoin" not in plan_text(found) and "__lb" not in plan_text(found)
+    assert found.where("customer_key = c + 1").count() == 750 and found.where("customer_key IS NULL").count() == 250
