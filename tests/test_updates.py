@@ -6,6 +6,9 @@ from collections import Counter
 from datetime import date, datetime
 from random import Random
 
+from pyspark.sql import functions as F
+
+from plans_util import plan_text
 from tessera.plans import loads, quarantine, runs, updates
 from tessera.schemas import BRONZE_DDL, GOLD_DDL, RAW_TABLES, SALES_UPDATES_DDL
 from tessera.sources.csv import write_csv_extract
@@ -132,3 +135,23 @@ def test_a_renumbered_refresh_has_no_differences(spark, scratch_dir):
     _publish(spark, wh, "run1", 4, 5)
     _publish(spark, wh, "run2", 8, 9)
     assert runs.refresh_differences(wh, "run1", "run2").count() == 0
+
+
+def test_rows_are_shuffled_once_to_compare_refreshes(spark):
+    # Every id has two rows in each run; run 2 changes the number of every tenth id.
+    rows = spark.range(4000).select(
+        (F.col("id") % 2 + 1).alias("run"), F.floor(F.col("id") / 4).alias("k"),
+        F.when((F.floor(F.col("id") / 4) % 10 == 0) & (F.col("id") % 2 == 1), 1).otherwise(0).alias("number"),
+    )
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        changed = runs.changed_ids(rows, "k")
+        assert plan_text(changed).count("hashpartitioning") == 1
+        assert {tuple(r)[1:] for r in changed.collect()} == {("changed", 2, 2, "number")} and changed.count() == 100
+        # With half of all rows under one id, the result is the same for the others.
+        skewed = rows.unionByName(spark.range(4000).select((F.col("id") % 2 + 1).alias("run"), F.lit(-1).alias("k"), "id").toDF("run", "k", "number"))
+        assert {r.id: r.rows_before for r in runs.changed_ids(skewed, "k").collect()} == {**{str(i): 2 for i in range(0, 1000, 10)}, "-1": 2000}
+    finally:
+        spark.conf.set(threshold, before)
